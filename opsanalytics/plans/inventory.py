@@ -241,6 +241,14 @@ def free_quantity(opening: DataFrame, movements: DataFrame) -> DataFrame:
                     (F.coalesce("opening", F.lit(0)) + F.coalesce("net", F.lit(0))).cast("bigint").alias("free_qty")))
 
 
+def static_net(opening: DataFrame, inbound: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Opening + all inbound - transfers out per (material, plant): the balance before sales."""
+    moved_out = (transfers.where(F.col("from_plant") != F.col("to_plant"))
+                 .select("material", F.col("from_plant").alias("plant"), F.col("transfer_date").alias("date"), "qty"))
+    moves = stock_movements(inbound, moved_out)
+    return free_quantity(opening, moves).withColumnRenamed("free_qty", "net")
+
+
 def movement_details(stock: DataFrame, inbound: DataFrame, outbound: DataFrame, start, end) -> DataFrame:
     """Documents dated in ``[start, end]`` with quantities in and out and all-plant stock."""
     s, e = _d(start), _d(end)
