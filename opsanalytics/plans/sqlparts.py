@@ -17,7 +17,7 @@ def digits(x: str) -> str:
 def serial(x: str) -> str:
     """Spreadsheet serial day number to TIMESTAMP; outside 1900-01-01..9999-12-31 is NULL."""
     t = f"trim({x})"
-    v = f"TRY_CAST({t} AS DOUBLE)"
+    v = f"TRY_CAST({t} AS DECIMAL(20,9))"
     return (f"(CASE WHEN regexp_full_match({t}, '[0-9]+(\\.[0-9]+)?') AND {v} >= 2 AND {v} < 2958466 "
             f"THEN TIMESTAMP '1899-12-30' + to_microseconds(CAST(round({v} * 86400000000) AS BIGINT)) END)")
 
