@@ -35,13 +35,16 @@ def not_cancelled(status: str = "status") -> F.Column:
     return F.upper(F.trim(F.col(status))) != F.lit("CANCELLED")
 
 
-def shipped_lines(outbound: DataFrame) -> DataFrame:
+def shipped_lines(outbound: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Goods issues taken once per (document, item), cancelled lines removed.
 
-    Rows sharing a document and item are identical copies, so any one of them
-    stands for the line.
+    Rows sharing a document and item are identical copies, so the status
+    filter can run first and a distinct over the needed columns keeps one
+    row per line.  That plans as a hash aggregate on the projected columns
+    only, instead of a sort-based first-row pick over every column.
     """
-    return outbound.dropDuplicates(["document", "item"]).where(not_cancelled())
+    keep = columns if columns is not None else [c for c in outbound.columns if c not in ("document", "item")]
+    return outbound.where(not_cancelled()).select("document", "item", *keep).distinct()
 
 
 # ------------------------------------------------------------------ calendar
@@ -155,8 +158,9 @@ def inbound_supply(purchase_lines: DataFrame, transit_orders: DataFrame, transfe
 
 def outbound_supply(outbound: DataFrame, transfers: DataFrame) -> DataFrame:
     """Stock leaving a plant: counted sales lines and transfers out, labelled by source."""
-    sales = shipped_lines(outbound).select(F.lit("sale").alias("source"), "document", "item", "material",
-                                           "plant", F.col("posting_date").alias("date"), "qty")
+    sales = shipped_lines(outbound, ["material", "plant", "posting_date", "qty"]).select(
+        F.lit("sale").alias("source"), "document", "item", "material", "plant",
+        F.col("posting_date").alias("date"), "qty")
     moved_out = (transfers.where(F.col("from_plant") != F.col("to_plant"))
                  .select(F.lit("transfer_out").alias("source"), "document", "item", "material",
                          F.col("from_plant").alias("plant"), F.col("transfer_date").alias("date"), "qty"))

@@ -15,7 +15,7 @@ REACH_RSD = 0.02
 
 def monthly_outbound_by_material(outbound: DataFrame) -> DataFrame:
     """Shipped quantity, amount and line count per month, material and plant."""
-    return (shipped_lines(outbound)
+    return (shipped_lines(outbound, ["posting_date", "material", "plant", "qty", "amount"])
             .groupBy(F.trunc("posting_date", "month").alias("month"), "material", "plant")
             .agg(F.sum("qty").alias("qty"), F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("lines")))
 
@@ -26,7 +26,8 @@ def top_customers_by_year(outbound: DataFrame, customers: DataFrame, n: int = 10
     Ranking keeps ``rank <= n``, which Spark turns into a per-partition group
     limit ahead of the shuffle, so each year ships at most ``n`` rows per task.
     """
-    per_customer = (shipped_lines(outbound).where(F.col("customer").isNotNull())
+    per_customer = (shipped_lines(outbound, ["posting_date", "customer", "amount"])
+                    .where(F.col("customer").isNotNull())
                     .groupBy(F.year("posting_date").alias("year"), "customer")
                     .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount"),
                          F.count(F.lit(1)).alias("lines")))
@@ -52,7 +53,7 @@ def approx_customers_per_material(outbound: DataFrame, rsd: float = REACH_RSD) -
 def outbound_qty_percentiles(outbound: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of line quantity per plant and month."""
     pct = F.percentile_approx("qty", [0.5, 0.9, 0.99], accuracy)
-    g = (shipped_lines(outbound)
+    g = (shipped_lines(outbound, ["plant", "posting_date", "qty"])
          .groupBy("plant", F.trunc("posting_date", "month").alias("month"))
          .agg(F.count(F.lit(1)).alias("lines"), pct.alias("p")))
     return g.select("plant", "month", "lines", *[F.col("p")[i].cast("bigint").alias(n)
