@@ -49,6 +49,26 @@ def average_ranks(df: DataFrame, col: str) -> DataFrame:
                       (F.col("before") + (F.col("weight") + F.lit(1)) / F.lit(2.0)).alias("rank"))
 
 
+def average_ranks_by_column(long: DataFrame, column: str = "column", value: str = "value") -> DataFrame:
+    """``(column, value, rank)`` for many columns at once, from a long ``(column, value)`` table.
+
+    Every column is ranked within itself (ties averaged) in a single
+    distributed pass: values are ordered by (column, value), and the rows of
+    earlier columns are subtracted from each value's position.
+    """
+    counts = (long.where(F.col(value).isNotNull()).groupBy(column, value)
+              .agg(F.count(F.lit(1)).alias("n")))
+    keyed = counts.select(F.struct(column, value).alias("key"), "n")
+    pos = _positions(keyed, "key", "n")
+    earlier = (counts.groupBy(column).agg(F.sum("n").alias("rows"))
+               .select(column, F.coalesce(F.sum("rows").over(
+                   Window.orderBy(column).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier")))
+    return (pos.select(F.col("value")[column].alias(column), F.col("value")[value].alias(value), "weight", "before")
+            .join(F.broadcast(earlier), column)
+            .select(column, value, (F.col("before") - F.col("earlier") + (F.col("weight") + F.lit(1)) / F.lit(2.0))
+                    .alias("rank")))
+
+
 def encode_categories(df: DataFrame, cols: list[str], suffix: str = "_code") -> DataFrame:
     """Add an integer code per text column: position among sorted distinct values, NULL gives -1."""
     out = df

@@ -7,7 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from opsanalytics.operators.ranking import average_ranks
+from opsanalytics.operators.ranking import average_ranks_by_column
 
 
 def _pair_r(a: Column, b: Column) -> Column:
@@ -40,16 +40,17 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rank correlation over complete rows; tied values take their average rank.
 
-    Each column is ranked by the distributed rank (range partitions plus
-    offsets) and joined back; Pearson is then taken over the rank columns.
+    All columns are ranked in one distributed pass over a long table
+    (range partitions plus offsets, no single-task window), the ranks are
+    joined back per row and pivoted wide, and Pearson runs over the ranks.
     """
     cols = list(cols)
-    complete = df.select(*cols).na.drop(how="any")
-    ranked = complete
-    for c in cols:
-        ranks = average_ranks(complete, c).withColumnRenamed("rank", f"__rank_{c}")
-        ranked = ranked.join(ranks, c, "left")
-    ranked = ranked.select([F.col(f"__rank_{c}").alias(c) for c in cols])
+    complete = (df.select(*[F.col(c).cast("double").alias(c) for c in cols]).na.drop(how="any")
+                .withColumn("__row", F.monotonically_increasing_id()))
+    long = complete.unpivot("__row", cols, "column", "value")
+    ranks = average_ranks_by_column(long)
+    ranked = (long.join(ranks, ["column", "value"])
+              .groupBy("__row").pivot("column", cols).agg(F.first("rank")))
     return pearson_matrix(ranked, cols)
 
 

@@ -141,7 +141,7 @@ def fit_price_model(training: DataFrame, seed: int = 7):
     onehot = OneHotEncoder(inputCols=["land_use_idx"], outputCols=["land_use_vec"], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*[f"{c}_f" for c in MODEL_NUMERIC], "land_use_vec"],
                                 outputCol="features", handleInvalid="keep")
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=60, maxDepth=5, stepSize=0.1, seed=seed)
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=25, maxDepth=5, stepSize=0.2, seed=seed)
     return Pipeline(stages=[indexer, onehot, assembler, gbt]).fit(_fill_features(training))
 
 
