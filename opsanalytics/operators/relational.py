@@ -145,6 +145,11 @@ def group_sum(df: DataFrame, keys: Sequence[str], cols: Sequence[str], having: C
     return out.where(having) if having is not None else out
 
 
+def group_max(df: DataFrame, keys: Sequence[str], exprs: Mapping[str, Column]) -> DataFrame:
+    """Peak of columns or ratios per group; NULLs are ignored."""
+    return df.groupBy(*keys).agg(*[F.max(e).alias(n) for n, e in exprs.items()])
+
+
 def ratio_of_sums(df: DataFrame, keys: Sequence[str], num: str, den: str, name: str = "ratio") -> DataFrame:
     """100 x sum(num) / sum(den) per group, NULL for a zero denominator."""
     from opsanalytics.functions.text import percent_of

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
@@ -90,23 +91,26 @@ def clean_extract(df: DataFrame, date_cols: Iterable[str]) -> DataFrame:
 
 
 def load_csv_folder(spark: SparkSession, folder: str, target_root: str, date_cols: Iterable[str] = (),
-                    schemas: Mapping[str, T.StructType] | None = None) -> DataFrame:
+                    schemas: Mapping[str, T.StructType] | None = None, parallel_files: int = 4) -> DataFrame:
     """Load every ``.csv`` in ``folder`` into its own Parquet table below ``target_root``.
 
-    Each file is read, cleaned and written by Spark in parallel; a table of
-    the same name is replaced.  A failing file is recorded and the rest go on.
-    Returns one status row per file.
+    Each file is read, cleaned and written by Spark; up to ``parallel_files``
+    files run as concurrent jobs.  A table of the same name is replaced.  A
+    failing file is recorded and the rest go on.  Returns one status row per file.
     """
     date_cols = list(date_cols)
-    statuses = []
-    for name in list_files(spark, folder):
+
+    def load(name: str) -> LoadStatus:
         table = table_name_for(name)
         try:
             raw = read_csv(spark, f"{folder.rstrip('/')}/{name}", (schemas or {}).get(table))
             stored = write_table(clean_extract(raw, date_cols), f"{target_root.rstrip('/')}/{table}")
-            statuses.append(LoadStatus(name, table, stored.count(), True, None))
+            return LoadStatus(name, table, stored.count(), True, None)
         except Exception as exc:  # record the failure, keep loading the other files
-            statuses.append(LoadStatus(name, table, None, False, f"{type(exc).__name__}: {exc}"[:2000]))
+            return LoadStatus(name, table, None, False, f"{type(exc).__name__}: {exc}"[:2000])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_files)) as pool:
+        statuses = list(pool.map(load, list_files(spark, folder)))
     return spark.createDataFrame([tuple(s.__dict__.values()) for s in statuses], LOAD_STATUS_SCHEMA)
 
 

@@ -150,3 +150,32 @@ def test_results_survive_repartitioning(spark):
     one = sorted(tuple(r) for r in average_ranks(df, "v").collect())
     many = sorted(tuple(r) for r in average_ranks(df.repartition(13), "v").collect())
     assert one == many
+
+
+def test_projection_helpers(spark):
+    from opsanalytics.operators.relational import (
+        cast_columns, count_unique, drop_incomplete, group_max, group_sum, left_enrich, ratio_of_sums,
+        reorder_columns, select_rename, top_rows, update_columns,
+    )
+    df = spark.createDataFrame([("a", "1", 2.0), ("a", "x", None), ("b", "3", 4.0)], ["Plant #", "Qty (pc)", "val"])
+    renamed = select_rename(df, {"Plant #": "plant", "Qty (pc)": "qty", "val": "val"})
+    assert renamed.columns == ["plant", "qty", "val"]
+    typed = cast_columns(renamed, {"qty": "bigint"}, strict=False)
+    assert [r.qty for r in typed.collect()] == [1, None, 3]
+    assert drop_incomplete(typed).count() == 2 and drop_incomplete(typed, ["val"]).count() == 2
+    upd = update_columns(typed, {"val": F.lit(0.0)}, where=F.col("plant") == "b")
+    assert [r.val for r in upd.orderBy("plant", "qty").collect()] == [None, 2.0, 0.0]
+    assert reorder_columns(typed, first=["val"], drop=["qty"]).columns == ["val", "plant"]
+    sums = {r.plant: r.qty for r in group_sum(typed, ["plant"], ["qty"], having=F.col("qty") > 1).collect()}
+    assert sums == {"b": 3}
+    peaks = {r.plant: r.top for r in group_max(typed, ["plant"], {"top": F.col("val") / F.col("qty")}).collect()}
+    assert peaks == {"a": 2.0, "b": 4.0 / 3}
+    ratio = {r.plant: r.ratio for r in ratio_of_sums(typed, ["plant"], "val", "qty").collect()}
+    assert ratio["a"] == 200.0
+    assert {r.plant: r.n_unique for r in count_unique(typed, ["plant"], "qty").collect()} == {"a": 1, "b": 1}
+    names = spark.createDataFrame([(None, "none"), ("a", "A")], "plant string, name string")
+    with_nulls = typed.union(spark.createDataFrame([(None, 5, 1.0)], typed.schema))
+    joined = left_enrich(with_nulls, names, ["plant"], null_safe=True)
+    assert sorted((r.plant or "-", r.name) for r in joined.collect()) == [
+        ("-", "none"), ("a", "A"), ("a", "A"), ("b", None)]
+    assert [r.plant for r in top_rows(typed, [F.col("val").desc_nulls_last()], 1).collect()] == ["b"]
