@@ -37,3 +37,21 @@ def test_folder_load_reports_every_file(spark, tmp_path):
     assert dict(loaded.dtypes)["Document_Date"] == "timestamp_ntz"
     again = {r.file_name: r.row_count for r in load_csv_folder(spark, str(src), str(dst), ["Document_Date"]).collect()}
     assert again["purchase lines.csv"] == 2
+
+
+def test_views_staging_and_export(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from opsanalytics.sources.catalog import drop_view, publish_view, stage_table
+    from opsanalytics.sources.files import export_report, read_json_lines
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    assert publish_view(df, "people").count() == 2 and spark.table("people").count() == 2
+    assert drop_view(spark, "people")
+    schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("label", T.StringType())])
+    staged = stage_table(df, "staged_people", str(tmp_path / "staged"), schema)
+    assert staged.dtypes == [("key", "bigint"), ("label", "string")]
+    export_report(df, str(tmp_path / "report"), "csv")
+    back = read_csv(spark, str(tmp_path / "report"))
+    assert back.columns == ["id", "name"] and sorted(r.name for r in back.collect()) == ["a", "b"]
+    (tmp_path / "lines.json").write_text('{"id": 1, "tags": [{"k": "x"}]}\n{"id": 2, "tags": []}\n')
+    assert read_json_lines(spark, str(tmp_path / "lines.json")).count() == 2
