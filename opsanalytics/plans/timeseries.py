@@ -7,7 +7,7 @@ Counts exported as text are read as numbers with non-numeric text ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from opsanalytics.functions.text import percent_of, to_number, to_whole_number
 from opsanalytics.session import run_folder
@@ -15,6 +15,14 @@ from opsanalytics.sources.catalog import publish_view, stage_table
 from opsanalytics.sources.tables import Tables
 
 
+# Declared layout of the staged rolling-vaccination table.
+ROLLING_VACCINATION_SCHEMA = T.StructType([
+    T.StructField("location", T.StringType()), T.StructField("population", T.DoubleType()),
+    T.StructField("date", T.TimestampNTZType()), T.StructField("new_vaccinations", T.StringType()),
+    T.StructField("rolling_vaccinations", T.DoubleType()), T.StructField("vaccinations_rate", T.DoubleType()),
+])
+
+
 def _countries(df: DataFrame) -> DataFrame:
     return df.where(F.col("continent").isNotNull())
 
@@ -167,4 +175,5 @@ def rolling_vaccination_rate_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     result = rolling_vaccination_rate(t.daily_cases, t.daily_vaccinations)
     publish_view(result.drop("vaccinations_rate"), "rolling_vaccinations")
-    return stage_table(result, "rolling_vaccination_rate", run_folder(spark, "rolling_vaccination_rate"))
+    return stage_table(result, "rolling_vaccination_rate", run_folder(spark, "rolling_vaccination_rate"),
+                       ROLLING_VACCINATION_SCHEMA)
