@@ -56,3 +56,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = configured or f"{warehouse_root(spark)}/opsanalytics/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from opsanalytics.plans.inventory import not_cancelled
+from opsanalytics.session import path_exists
 
 OUTBOUND_SCHEMA = T.StructType([
     T.StructField("document", T.LongType()), T.StructField("item", T.LongType()),
@@ -34,16 +35,10 @@ def counted_issues(stream: DataFrame, copy_window: str = "7 days") -> DataFrame:
             .where(not_cancelled()))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _snapshot_writer(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{target.rstrip('/')}/batch_id={batch_id}"
-        if _path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+        if path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
             return  # committed before a restart; the replay adds nothing
         batch.write.mode("overwrite").parquet(folder)
     return write
