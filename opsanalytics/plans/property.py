@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from opsanalytics.functions.dates import parse_iso_or_month_name
 from opsanalytics.functions.text import part_from_right, price_number, split_first
-from opsanalytics.operators.ranking import encode_categories
+from opsanalytics.operators.ranking import encode_categories, number_within_groups
 from opsanalytics.operators.relational import impute_from_peers, profile_columns, recode_values, value_counts
 from opsanalytics.operators.stats import linear_fit, pearson_matrix, spearman_matrix
 from opsanalytics.session import run_folder
@@ -66,13 +66,17 @@ def property_duplicates(sales: DataFrame, address: str = "property_address") ->
     """Sales that de-duplication by parcel and address would delete, with the kept id.
 
     Groups are (parcel_id, address) with NULL addresses together; rows are
-    numbered by unique_id and every row after the first is listed.
+    numbered by unique_id with a distributed ranking (a parcel with a large
+    share of all sales is split across tasks) and every row after the first
+    is listed with the group's first id.
     """
-    w = Window.partitionBy("parcel_id", address).orderBy("unique_id")
-    return (sales.select("unique_id", "parcel_id", F.col(address).alias("property_address"),
-                         F.row_number().over(w).alias("row_num"), F.min("unique_id").over(
-                             Window.partitionBy("parcel_id", address)).alias("kept_id"))
-            .where(F.col("row_num") > 1))
+    base = sales.select("unique_id", "parcel_id", F.col(address).alias("property_address"))
+    numbered = number_within_groups(base, ["parcel_id", "property_address"], "unique_id")
+    extra = numbered.where(F.col("row_num") > 1)
+    kept = base.groupBy("parcel_id", "property_address").agg(F.min("unique_id").alias("kept_id"))
+    k = kept.select(F.col("parcel_id").alias("__p"), F.col("property_address").alias("__a"), "kept_id")
+    cond = extra.parcel_id.eqNullSafe(k.__p) & extra.property_address.eqNullSafe(k.__a)
+    return extra.join(k, cond).select("unique_id", "parcel_id", "property_address", "row_num", "kept_id")
 
 
 def clean_property_sales(sales: DataFrame) -> DataFrame:

@@ -179,3 +179,13 @@ def test_projection_helpers(spark):
     assert sorted((r.plant or "-", r.name) for r in joined.collect()) == [
         ("-", "none"), ("a", "A"), ("a", "A"), ("b", None)]
     assert [r.plant for r in top_rows(typed, [F.col("val").desc_nulls_last()], 1).collect()] == ["b"]
+
+
+def test_number_within_groups_splits_hot_groups(spark):
+    from opsanalytics.operators.ranking import number_within_groups
+    # One group holds most rows; NULL keys form their own group.
+    rows = [("hot", i) for i in range(500)] + [(None, 1000 + i) for i in range(3)] + [("cold", 2000)]
+    df = spark.createDataFrame(rows, "k string, id long").repartition(7)
+    got = {r.id: r.row_num for r in number_within_groups(df, ["k"], "id").collect()}
+    assert [got[i] for i in range(500)] == list(range(1, 501))
+    assert [got[1000 + i] for i in range(3)] == [1, 2, 3] and got[2000] == 1
