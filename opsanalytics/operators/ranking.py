@@ -91,6 +91,34 @@ def number_within_groups(df: DataFrame, keys: list[str], order: str, name: str =
             .select(*cols, (F.col("before") - F.col("__start") + 1).cast("int").alias(name)))
 
 
+def fill_forward(df: DataFrame, group: str, order: str, cols: list[str], suffix: str = "_filled") -> DataFrame:
+    """Carry the last non-NULL value of each column forward within ``group`` in ``order``.
+
+    Rows are range-partitioned by (group, order) and filled within each
+    partition; the value entering a partition comes from the last non-NULL
+    value of the earlier partitions of the same group (one row per partition
+    and group), so a very large group is filled by many tasks.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    ordered = (df.repartitionByRange(group, order).sortWithinPartitions(group, order)
+               .withColumn("__id", F.monotonically_increasing_id()))
+    ordered = ordered.withColumn("__part", F.shiftright("__id", _ROW_BITS)).checkpoint(eager=True)
+    local_w = (Window.partitionBy("__part", group).orderBy("__id")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ordered.select("*", *[F.last(c, ignorenulls=True).over(local_w).alias(f"__local_{c}") for c in cols])
+    ends = ordered.groupBy("__part", group).agg(
+        *[F.max(F.when(F.col(c).isNotNull(), F.struct("__id", F.col(c).alias("v"))))["v"].alias(f"__end_{c}")
+          for c in cols])
+    carry_w = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    carries = ends.select("__part", F.col(group).alias("__g"),
+                          *[F.last(f"__end_{c}", ignorenulls=True).over(carry_w).alias(f"__carry_{c}") for c in cols])
+    joined = local.join(carries, (local["__part"] == carries["__part"]) & local[group].eqNullSafe(carries["__g"]),
+                        "left")
+    return joined.select(*[local[c] for c in df.columns],
+                         *[F.coalesce(F.col(f"__local_{c}"), F.col(f"__carry_{c}")).alias(c + suffix) for c in cols])
+
+
 def encode_categories(df: DataFrame, cols: list[str], suffix: str = "_code") -> DataFrame:
     """Add an integer code per text column: position among sorted distinct values, NULL gives -1."""
     out = df

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
+
+from opsanalytics.operators.ranking import fill_forward
 
 # Levels used in a price outline column.
 CATEGORY, SUBCATEGORY, ITEM = "category", "subcategory", "item"
@@ -29,20 +31,19 @@ def flatten_outline(outline: DataFrame, list_col: str = "list_id", order: str =
 
     Each item row takes the nearest category above it and the nearest
     subcategory above it that comes after that category, so a new category
-    clears the subcategory.  Header rows are dropped.
+    clears the subcategory.  Header rows are dropped.  The carry-forward is
+    distributed, so one very long price list is still filled by many tasks.
     """
-    w = (Window.partitionBy(list_col).orderBy(order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     is_cat, is_sub = F.col(level) == F.lit(CATEGORY), F.col(level) == F.lit(SUBCATEGORY)
     marked = outline.select(
-        "*",
-        F.last(F.when(is_cat, F.col(text)), ignorenulls=True).over(w).alias("category"),
-        F.last(F.when(is_cat, F.col(order)), ignorenulls=True).over(w).alias("__cat_row"),
-        F.last(F.when(is_sub, F.col(text)), ignorenulls=True).over(w).alias("__sub"),
-        F.last(F.when(is_sub, F.col(order)), ignorenulls=True).over(w).alias("__sub_row"))
-    sub = F.when(F.col("__cat_row").isNull() | (F.col("__sub_row") > F.col("__cat_row")), F.col("__sub"))
-    return (marked.where(F.col(level) == F.lit(ITEM))
-            .select(list_col, order, "category", sub.alias("subcategory"), F.col(text).alias("item"), *keep))
+        "*", F.when(is_cat, F.col(text)).alias("__cat"), F.when(is_cat, F.col(order)).alias("__cat_row"),
+        F.when(is_sub, F.col(text)).alias("__sub"), F.when(is_sub, F.col(order)).alias("__sub_row"))
+    filled = fill_forward(marked, list_col, order, ["__cat", "__cat_row", "__sub", "__sub_row"])
+    sub = F.when(F.col("__cat_row_filled").isNull() | (F.col("__sub_row_filled") > F.col("__cat_row_filled")),
+                 F.col("__sub_filled"))
+    return (filled.where(F.col(level) == F.lit(ITEM))
+            .select(list_col, order, F.col("__cat_filled").alias("category"), sub.alias("subcategory"),
+                    F.col(text).alias("item"), *keep))
 
 
 def quote_rollup(lines: DataFrame, recipes: DataFrame, prices: DataFrame, cost_types: Sequence[str],

@@ -189,3 +189,16 @@ def test_number_within_groups_splits_hot_groups(spark):
     got = {r.id: r.row_num for r in number_within_groups(df, ["k"], "id").collect()}
     assert [got[i] for i in range(500)] == list(range(1, 501))
     assert [got[1000 + i] for i in range(3)] == [1, 2, 3] and got[2000] == 1
+
+
+def test_fill_forward_across_partitions(spark):
+    from opsanalytics.operators.ranking import fill_forward
+    rows = [("big", i, "h" + str(i) if i % 97 == 0 else None) for i in range(1, 1000)] + [
+        ("small", 1, None), ("small", 2, "x"), ("small", 3, None), (None, 1, "n"), (None, 2, None)]
+    df = spark.createDataFrame(rows, "g string, o int, v string").repartition(9)
+    got = {(r.g, r.o): r.v_filled for r in fill_forward(df, "g", "o", ["v"]).collect()}
+    for i in range(1, 1000):
+        last = (i // 97) * 97
+        assert got[("big", i)] == ("h" + str(last) if last else None)
+    assert [got[("small", i)] for i in (1, 2, 3)] == [None, "x", "x"]
+    assert [got[(None, i)] for i in (1, 2)] == ["n", "n"]
