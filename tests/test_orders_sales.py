@@ -18,29 +18,29 @@ def open_order_rows(spark, rows):
                                        "qty_picked long, qty_backordered long, total_value_open decimal(18,2)").select(*cols)
 
 
-W1, W2, W3 = dt.date(2023, 1, 2), dt.date(2023, 1, 9), dt.date(2023, 1, 16)
+WEEK_1, WEEK_2, WEEK_3 = dt.date(2023, 1, 2), dt.date(2023, 1, 9), dt.date(2023, 1, 16)
 
 
 def weeks(spark):
     return open_order_rows(spark, [
-        (W1, 1, 1, 7, "007", 10, 0, 0, 0, Decimal("100.00")),
-        (W1, 2, 1, 7, "008", 5, 0, 0, 0, Decimal("50.00")),
-        (W2, 1, 1, 7, "007", 8, 0, 0, 0, Decimal("80.00")),
-        (W3, 1, 1, 7, "007", 6, 0, 0, 0, Decimal("60.00")),
-        (W3, 1, 1, 7, "007", 7, 0, 0, 0, Decimal("70.00")),   # a repeat within one week: larger qty wins
-        (W3, 2, 1, 7, "008", 5, 0, 0, 0, Decimal("50.00")),   # missing in W2, back in W3
-        (W3, None, None, None, None, None, None, None, None, None),  # junk trailer
+        (WEEK_1, 1, 1, 7, "007", 10, 0, 0, 0, Decimal("100.00")),
+        (WEEK_1, 2, 1, 7, "008", 5, 0, 0, 0, Decimal("50.00")),
+        (WEEK_2, 1, 1, 7, "007", 8, 0, 0, 0, Decimal("80.00")),
+        (WEEK_3, 1, 1, 7, "007", 6, 0, 0, 0, Decimal("60.00")),
+        (WEEK_3, 1, 1, 7, "007", 7, 0, 0, 0, Decimal("70.00")),   # a repeat within one week: larger qty wins
+        (WEEK_3, 2, 1, 7, "008", 5, 0, 0, 0, Decimal("50.00")),   # missing in WEEK_2, back in WEEK_3
+        (WEEK_3, None, None, None, None, None, None, None, None, None),  # junk trailer
     ])
 
 
 def test_open_order_store_merges_incrementally(spark, tmp_path):
     extracts = weeks(spark)
     store = orders.OpenOrderStore(spark, str(tmp_path / "store"))
-    for week in (W1, W2, W3):
+    for week in (WEEK_1, WEEK_2, WEEK_3):
         got = store.merge(extracts.where(F.col("extract_week") <= F.lit(week)))
     again = store.merge(extracts)
     result = {r.order_no: (r.qty_open, r.first_week, r.last_week) for r in got.collect()}
-    assert result == {1: (7, W1, W3), 2: (5, W1, W3)}
+    assert result == {1: (7, WEEK_1, WEEK_3), 2: (5, WEEK_1, WEEK_3)}
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got.collect()))
     one_shot = orders.OpenOrderStore(spark, str(tmp_path / "one")).merge(extracts)
     assert sorted(map(tuple, one_shot.collect())) == sorted(map(tuple, got.collect()))
@@ -48,13 +48,13 @@ def test_open_order_store_merges_incrementally(spark, tmp_path):
 
 def test_open_lines_close_when_missing(spark, tmp_path):
     store = orders.OpenOrderStore(spark, str(tmp_path / "store"))
-    store.merge(weeks(spark).where(F.col("extract_week") <= F.lit(W1)))
-    now = store.merge(weeks(spark).where(F.col("extract_week") <= F.lit(W2)))
+    store.merge(weeks(spark).where(F.col("extract_week") <= F.lit(WEEK_1)))
+    now = store.merge(weeks(spark).where(F.col("extract_week") <= F.lit(WEEK_2)))
     assert [r.order_no for r in now.collect()] == [1]
 
 
 def test_weekly_value(spark):
-    row = orders.open_order_value_by_week(weeks(spark)).where(F.col("extract_week") == F.lit(W3)).first()
+    row = orders.open_order_value_by_week(weeks(spark)).where(F.col("extract_week") == F.lit(WEEK_3)).first()
     assert (row.lines, row.qty_open, row.total_value_open, row.backordered_lines) == (3, 18, Decimal("180.00"), 0)
 
 
