@@ -119,10 +119,37 @@ def fill_forward(df: DataFrame, group: str, order: str, cols: list[str], suffix:
                          *[F.coalesce(F.col(f"__local_{c}"), F.col(f"__carry_{c}")).alias(c + suffix) for c in cols])
 
 
+def dense_codes_by_column(long: DataFrame, column: str = "column", value: str = "value") -> DataFrame:
+    """``(column, value, code)`` for many columns in one pass over a long ``(column, value)`` table.
+
+    A value's code is its 0-based position among its own column's sorted
+    distinct non-NULL values: its position in (column, value) order minus
+    the number of distinct values of the earlier columns.
+    """
+    distinct = long.where(F.col(value).isNotNull()).select(column, value).distinct()
+    pos = _positions(distinct.select(F.struct(column, value).alias("key")), "key", None)
+    earlier = (distinct.groupBy(column).agg(F.count(F.lit(1)).alias("values"))
+               .select(column, F.coalesce(F.sum("values").over(
+                   Window.orderBy(column).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier")))
+    return (pos.select(F.col("value")[column].alias(column), F.col("value")[value].alias(value), "before")
+            .join(F.broadcast(earlier), column)
+            .select(column, value, (F.col("before") - F.col("earlier")).cast("int").alias("code")))
+
+
 def encode_categories(df: DataFrame, cols: list[str], suffix: str = "_code") -> DataFrame:
-    """Add an integer code per text column: position among sorted distinct values, NULL gives -1."""
+    """Add an integer code per column: position among its sorted distinct values, NULL gives -1.
+
+    Columns of one type are coded together in a single distributed pass.
+    """
     out = df
+    by_type: dict[str, list[str]] = {}
     for c in cols:
-        codes = dense_codes(df, c).withColumnRenamed("code", c + suffix)
-        out = out.join(codes, c, "left").withColumn(c + suffix, F.coalesce(F.col(c + suffix), F.lit(-1)))
+        by_type.setdefault(df.schema[c].dataType.simpleString(), []).append(c)
+    for group in by_type.values():
+        long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
+                                             for c in group])).alias("cell")).select("cell.column", "cell.value")
+        codes = dense_codes_by_column(long)
+        for c in group:
+            mine = codes.where(F.col("column") == F.lit(c)).select(F.col("value").alias(c), F.col("code").alias(c + suffix))
+            out = out.join(mine, c, "left").withColumn(c + suffix, F.coalesce(F.col(c + suffix), F.lit(-1)))
     return out
