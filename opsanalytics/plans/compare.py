@@ -10,6 +10,7 @@ import os
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
@@ -38,6 +39,8 @@ def _norm(v, digits: int):
         return dt.datetime.combine(v, dt.time()).isoformat(sep=" ")
     if isinstance(v, decimal.Decimal):
         v = float(v)
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x, digits) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         v = v.item()
     if isinstance(v, float):
