@@ -175,7 +175,7 @@ def _classify(docs: DataFrame, key: str, text: str) -> DataFrame:
     grouped = nodes.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     firsts = grouped.groupBy("class").agg(F.min("first").alias("__first"))
     by_node = grouped.join(firsts, "class").select(F.col("node").alias("__node"), F.col("class").alias("__class"), "__first").checkpoint()
-    return docs.join(by_node, F.xxhash64(clean) == F.col("__node")).drop("__node")
+    return docs.withColumn("__node", F.xxhash64(clean)).join(by_node, "__node").drop("__node")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
