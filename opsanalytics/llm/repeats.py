@@ -92,7 +92,11 @@ def _places(key: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, list[bytes]
 
 
 def _hash_windows(length: int, buckets: int) -> Callable:
-    """Windows to compare, by bucket; those equal within a batch are settled as bucket -1."""
+    """Windows to compare, by bucket of their hash.
+
+    Windows that meet an equal one within a batch are settled.  They go on without hashes, in
+    buckets of their own, and only one of them is compared further.
+    """
     def hash_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, runs, parts = batch["key"].to_numpy(), batch["asked"], []
@@ -119,28 +123,53 @@ def _hash_windows(length: int, buckets: int) -> Callable:
             sent = np.zeros(len(order), bool)
             sent[order[fresh]] = True
             bucket = (hashes % np.uint64(buckets)).astype(np.int32)
-            for b, chosen in [(-1, settled), *((b, sent & (bucket == b)) for b in range(buckets))]:
+            aside = buckets + int(keys[0]) % buckets
+            for b, chosen in [(aside, settled), *((b, sent & (bucket == b)) for b in range(buckets))]:
                 own = np.flatnonzero(chosen)
                 by, starts = _places(row[own], place[own])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([b], pa.int32()), pa.array([hashes[own].tobytes() if b >= 0 else b""], pa.binary()),
+                    [pa.array([b], pa.int32()), pa.array([hashes[own].tobytes() if b < buckets else b""], pa.binary()),
                      pa.array([keys[by].tolist()], pa.list_(pa.int64())), pa.array([starts], pa.list_(pa.binary()))],
                     names=["bucket", "hashes", "keys", "starts"])
     return hash_batch
 
 
-def _compare_windows(rows: pa.Table) -> pa.Table:
-    """Of one bucket: the windows that occur twice or more, by key."""
-    hashes = np.concatenate([np.frombuffer(h.as_buffer(), np.uint64) for h in rows["hashes"]])
-    keys = rows["keys"].combine_chunks().flatten().to_numpy()
+def _flat(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """``(key, start)`` of every window in rows that gather starts by key."""
     starts = [np.frombuffer(s.as_buffer(), np.int32) for s in rows["starts"].combine_chunks().flatten()]
-    key, start = np.repeat(keys, [len(s) for s in starts]), np.concatenate(starts or [np.empty(0, np.int32)])
-    order = np.argsort(hashes)
-    same = hashes[order][1:] == hashes[order][:-1]
-    again = order[np.r_[False, same] | np.r_[same, False]] if len(order) else order
-    again = again[np.argsort(key[again], kind="stable")]
-    by, found = _places(key[again], start[again])
-    return pa.table({"key": by, "starts": pa.array(found, pa.binary())})
+    keys = rows["keys"].combine_chunks().flatten().to_numpy()
+    return np.repeat(keys, [len(s) for s in starts]), np.concatenate([np.empty(0, np.int32), *starts])
+
+
+def _compare_windows(homes: int) -> Callable:
+    """Of one bucket: the windows that occur twice or more, gathered by the home of their text.
+
+    Settled windows pass as they are.
+    """
+    def compare(rows: pa.Table) -> pa.Table:
+        key, start = _flat(rows)
+        hashes = np.concatenate([np.frombuffer(h.as_buffer(), np.uint64) for h in rows["hashes"]])
+        if len(hashes):
+            order = np.argsort(hashes)
+            same = hashes[order][1:] == hashes[order][:-1]
+            again = order[np.r_[False, same] | np.r_[same, False]]
+            key, start = key[again], start[again]
+        order = np.argsort(key, kind="stable")
+        key, start = key[order], start[order]
+        home = (key.view(np.uint64) % np.uint64(homes)).astype(np.int32)
+        found = [(h, *_places(key[home == h], start[home == h])) for h in np.unique(home).tolist()]
+        return pa.table({"home": pa.array([h for h, *_ in found], pa.int32()),
+                         "keys": pa.array([k.tolist() for _, k, _ in found], pa.list_(pa.int64())),
+                         "starts": pa.array([s for *_, s in found], pa.list_(pa.binary()))})
+    return compare
+
+
+def _by_text(rows: pa.Table) -> pa.Table:
+    """All repeated windows of each text of one home, in one row."""
+    key, start = _flat(rows)
+    order = np.argsort(key, kind="stable")
+    key, starts = _places(key[order], start[order])
+    return pa.table({"key": key, "starts": pa.array(starts, pa.binary())})
 
 
 def _merge(spans: np.ndarray) -> np.ndarray:
@@ -151,13 +180,12 @@ def _merge(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[opens, 0], reach[np.r_[np.flatnonzero(opens)[1:] - 1, len(spans) - 1]]], axis=1)
 
 
-def _kept(text: str | None, whole: list | None, starts: list | None, length: int) -> tuple[bytes, int, int, int]:
+def _kept(text: str | None, whole: list | None, starts: bytes | None, length: int) -> tuple[bytes, int, int, int]:
     """Remaining bytes, all bytes, removed bytes and removed runs of one text."""
     data = (text or "").encode()
     spans = [np.array([(r["start"], r["start"] + r["count"] - 1 + length) for r in whole or []], np.int64).reshape(-1, 2)]
-    for part in starts or []:
-        at = np.frombuffer(part, np.int32).astype(np.int64)
-        spans.append(np.stack([at, at + length], axis=1))
+    at = np.frombuffer(starts or b"", np.int32).astype(np.int64)
+    spans.append(np.stack([at, at + length], axis=1))
     spans = np.concatenate(spans)
     if not len(spans):
         return data, len(data), 0, 0
@@ -194,14 +222,14 @@ def _map_repeats(df: DataFrame, text: str, length: int, new: str, describe: Call
     by_text = judged.groupBy("key").agg(F.collect_set(F.when(F.col("whole"), run)).alias("whole"),
                                         F.collect_set(F.when(F.col("asked"), run)).alias("asked")).checkpoint()
     # Pass 3: single windows.
-    asked = by_text.select(F.sum(F.aggregate("asked", F.lit(0).cast("long"), lambda n, r: n + r["count"]))).first()[0] or 0
-    compared = (docs.join(by_text.where(F.size("asked") > 0).select("key", "asked"), "key").select("key", "text", "asked")
-                .mapInArrow(_hash_windows(length, max(1, -(-asked // BUCKET_WINDOWS))),
-                            "bucket int, hashes binary, keys array<long>, starts array<binary>")).checkpoint()
-    settled = compared.where("bucket < 0").select(F.explode(F.arrays_zip("keys", "starts")).alias("x")).select("x.keys", "x.starts").toDF("key", "starts")
-    met = compared.where("bucket >= 0").groupBy("bucket").applyInArrow(_compare_windows, "key long, starts binary")
-    windows = settled.unionByName(met).groupBy("key").agg(F.collect_set("starts").alias("starts"))
-    found = by_text.select("key", "whole").join(windows, "key", "left")
+    windows = by_text.select(F.sum(F.aggregate("asked", F.lit(0).cast("long"), lambda n, r: n + r["count"]))).first()[0] or 0
+    buckets = max(1, -(-windows // BUCKET_WINDOWS))
+    # Both joins with the texts take the same columns, so Spark shuffles the texts only once.
+    compared = (docs.join(by_text.where(F.size("asked") > 0).select("key", "asked"), "key").select("row", "key", "text", "asked")
+                .mapInArrow(_hash_windows(length, buckets), "bucket int, hashes binary, keys array<long>, starts array<binary>"))
+    repeated = (compared.groupBy("bucket").applyInArrow(_compare_windows(buckets), "home int, keys array<long>, starts array<binary>")
+                .groupBy("home").applyInArrow(_by_text, "key long, starts binary"))
+    found = by_text.select("key", "whole").join(repeated, "key", "left")
 
     fields = [f.strip().split(" ")[0] for f in new.split(",")]
 
