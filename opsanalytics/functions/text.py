@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, functions as F
 
 
@@ -34,16 +36,25 @@ def price_number(c: Column | str) -> Column:
     return F.translate(_col(c), "$,", "").try_cast("double")
 
 
+def _trimmed(c: Column) -> Column:
+    """Without white space of any kind at either end."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
+def _split_at(c: Column | str, sep: str, limit: int) -> Column:
+    return F.split(_col(c), F.lit(re.escape(sep)), limit)
+
+
 def split_first(c: Column | str, sep: str = ",") -> tuple[Column, Column]:
     """Trimmed text before and after the first separator; no separator gives NULL after."""
-    parts = F.split(_col(c), F.lit(sep), 2)
-    return F.trim(F.try_element_at(parts, F.lit(1))), F.trim(F.try_element_at(parts, F.lit(2)))
+    parts = _split_at(c, sep, 2)
+    return _trimmed(F.try_element_at(parts, F.lit(1))), _trimmed(F.try_element_at(parts, F.lit(2)))
 
 
 def part_from_right(c: Column | str, n: int, sep: str = ",") -> Column:
     """The trimmed n-th part counted from the right (1 = last); missing gives NULL."""
-    parts = F.split(_col(c), F.lit(sep), -1)
-    return F.trim(F.try_element_at(parts, F.lit(-n)))
+    parts = _split_at(c, sep, -1)
+    return _trimmed(F.try_element_at(parts, F.lit(-n)))
 
 
 def release_year(c: Column | str) -> Column:

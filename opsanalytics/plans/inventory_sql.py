@@ -2,24 +2,6 @@
 
 from opsanalytics.plans.sqlparts import days, digits, lead, mixed_date, not_cancelled
 
-CURRENT_STOCK_CTE = f"""current_stock AS (
-  SELECT material, material_description, plant, DATE '2022-01-01' AS update_date,
-         CAST(sum(unrestricted) AS BIGINT) AS unres_qty, CAST(sum(quality_inspection) AS BIGINT) AS insp_qty,
-         CAST(sum({digits('transit_and_transfer')}) AS BIGINT) AS trans_qty,
-         CAST(sum(restricted_use) AS BIGINT) AS restricted_qty
-  FROM plant_stock WHERE material IS NOT NULL
-  GROUP BY material, material_description, plant)"""
-
-INCOMING_STOCK_CTE = f"""incoming_stock AS (
-  SELECT material, material_description, plant, supplying, document_date, purchasing_document,
-         {lead('document_date', 'plant')} AS available_date, CAST(sum(q) AS BIGINT) AS qty
-  FROM (SELECT material, short_text AS material_description, plant, vendor AS supplying,
-               CAST({mixed_date('document_date')} AS DATE) AS document_date, purchasing_document,
-               {digits('still_to_be_delivered_qty')} AS q
-        FROM purchase_lines WHERE deletion_indicator IS NULL AND material IS NOT NULL)
-  GROUP BY material, material_description, plant, supplying, document_date, purchasing_document
-  HAVING sum(q) > 0)"""
-
 INBOUND_CTE = f"""inbound AS (
   SELECT 'po' AS source, purchasing_document AS document, item, material, plant,
          {lead(f"CAST({mixed_date('document_date')} AS DATE)", 'plant')} AS date,
@@ -47,10 +29,6 @@ opening AS (SELECT material, plant, sum(unrestricted) AS opening
 horizon_keys AS (SELECT material, plant FROM opening
                  UNION SELECT material, plant FROM mv WHERE date IS NOT NULL AND date <= DATE '2023-12-31')"""
 
-CURRENT_STOCK = f"WITH {CURRENT_STOCK_CTE} SELECT * FROM current_stock"
-
-INCOMING_STOCK = f"WITH {INCOMING_STOCK_CTE} SELECT * FROM incoming_stock"
-
 INBOUND_SUPPLY = f"WITH {INBOUND_CTE} SELECT * FROM inbound"
 
 CLOSING_INVENTORY = f"""WITH {MOVEMENT_CTES},
@@ -94,28 +72,6 @@ SELECT r.source, r.document, r.item, r.material, r.plant, r.date, CAST(r.qty_in
        CAST(r.qty_out AS BIGINT) AS qty_out, CAST(coalesce(a.s, 0) AS BIGINT) AS stock_all_plants
 FROM rows r LEFT JOIN all_plants a USING (material)"""
 
-DAILY_AVAILABILITY = f"""WITH {CURRENT_STOCK_CTE}, {INCOMING_STOCK_CTE},
-with_stock AS (SELECT m.material, cs.material_description, cs.plant, cs.unres_qty
-               FROM (SELECT DISTINCT material FROM material_master) m
-               LEFT JOIN current_stock cs ON cs.material = m.material),
-grid AS (SELECT w.*, d.date_key FROM with_stock w CROSS JOIN {days('2022-01-01', '2023-12-31')} d),
-j AS (SELECT g.date_key, g.material, g.material_description, g.plant, g.unres_qty, i.qty AS rq,
-             i.available_date AS ad
-      FROM grid g FULL OUTER JOIN incoming_stock i
-        ON g.material = i.material AND g.plant = i.plant AND g.date_key = i.available_date)
-SELECT date_key, material, material_description, plant, unres_qty, CAST(coalesce(rq, 0) AS BIGINT) AS qty,
-       coalesce(ad, date_key) AS available_date, CAST(unres_qty + coalesce(rq, 0) AS BIGINT) AS available_qty,
-       coalesce(ad, date_key) AS stock_date
-FROM j"""
-
-RECEIPT_AVAILABILITY = f"""WITH {CURRENT_STOCK_CTE}, {INCOMING_STOCK_CTE}
-SELECT cs.material, cs.material_description, cs.plant, cs.unres_qty, i.qty, i.supplying, i.available_date,
-       CAST(cs.unres_qty + i.qty AS BIGINT) AS available_qty,
-       coalesce(i.available_date, DATE '2022-01-01') AS stock_date
-FROM current_stock cs LEFT JOIN incoming_stock i ON cs.material = i.material AND cs.plant = i.plant
-WHERE cs.plant = 'VN49'
-  AND cs.material IN (SELECT material FROM current_stock GROUP BY material HAVING count(*) > 2)"""
-
 MATERIAL_PLANT_GRID = f"""WITH ranked AS (
   SELECT material, row_number() OVER (ORDER BY material) AS rn
   FROM (SELECT DISTINCT material FROM material_master WHERE material IS NOT NULL))

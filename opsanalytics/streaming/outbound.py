@@ -27,12 +27,13 @@ OUTBOUND_SCHEMA = T.StructType([
 ])
 
 
-def counted_issues(stream: DataFrame, copy_window: str = "7 days") -> DataFrame:
-    """Stream of goods issues once per (document, item), cancelled lines removed."""
-    return (stream.withColumn("loaded_ts", F.col("loaded_at").cast("timestamp"))
-            .withWatermark("loaded_ts", copy_window)
-            .dropDuplicatesWithinWatermark(["document", "item"])
-            .where(not_cancelled()))
+def counted_issues(stream: DataFrame) -> DataFrame:
+    """Stream of goods issues once per (document, item), cancelled lines removed.
+
+    Issues may arrive in any order, however late, so every key is remembered.  For long-running
+    streams, set the session's state store to RocksDB, which keeps keys on executors' disks.
+    """
+    return stream.where(not_cancelled()).dropDuplicates(["document", "item"])
 
 
 def _snapshot_writer(target: str):

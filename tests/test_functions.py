@@ -84,3 +84,11 @@ def test_lead_time_and_calendar(spark):
 @pytest.mark.parametrize("text", ["45002", "2023-03-17", "17/3/2023", "Friday, March 17, 2023"])
 def test_every_form_reaches_the_same_day(spark, text):
     assert one_col(spark, [text], parse_mixed_date) == [dt.datetime(2023, 3, 17)]
+
+
+def test_splits_take_separators_literally_and_trim_all_white_space(spark):
+    from opsanalytics.functions.text import part_from_right, split_first
+
+    df = spark.createDataFrame([("\tab .\n cd. e\t",)], "s string")
+    first, rest = split_first("s", ".")
+    assert tuple(df.select(first, rest, part_from_right("s", 1, ".")).first()) == ("ab", "cd. e", "e")

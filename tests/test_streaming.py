@@ -62,3 +62,19 @@ def test_stream_totals_equal_batch_with_late_and_repeated_rows(spark, tmp_path):
              .groupBy("posting_date", "plant").agg(F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("lines")))
     assert got == {(r.posting_date, r.plant): (r.qty, r.lines) for r in batch.collect()}
     assert got[(d, "VN49")] == (7, 2)
+
+
+def test_issues_that_arrive_long_after_later_ones_are_counted(spark, tmp_path):
+    import datetime
+
+    from opsanalytics.streaming.outbound import OUTBOUND_SCHEMA, counted_issues
+
+    day = lambda d: datetime.datetime(2023, 1, 1) + datetime.timedelta(days=d)
+    for i, loaded in enumerate([60, 1, 30, 60]):  # the last file repeats the first one's issue
+        row = (i % 3, 10, 1, "VN49", day(0).date(), 5, "SHIPPED", None, None, day(loaded))
+        spark.createDataFrame([row], OUTBOUND_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = counted_issues(spark.readStream.schema(OUTBOUND_SCHEMA).option("maxFilesPerTrigger", "1").parquet(str(tmp_path / "in")))
+    query = (stream.writeStream.format("memory").queryName("late_issues").trigger(availableNow=True)
+             .option("checkpointLocation", str(tmp_path / "state")).start())
+    query.awaitTermination()
+    assert sorted(r.document for r in spark.table("late_issues").collect()) == [0, 1, 2]
