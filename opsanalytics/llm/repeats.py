@@ -86,9 +86,12 @@ def _find_runs(length: int) -> Callable:
 
 
 def _places(key: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
-    """Starts gathered per key, as bytes; ``key`` must be sorted."""
+    """Starts gathered per key, as bytes; ``key`` must be sorted.
+
+    Steps are stored instead of places: they are small, so they compress well in a shuffle.
+    """
     at = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.empty(0, int)
-    return key[at], [part.astype(np.int32).tobytes() for part in np.split(start, at[1:])] if len(key) else []
+    return key[at], [np.diff(part, prepend=0).astype(np.int32).tobytes() for part in np.split(start, at[1:])] if len(key) else []
 
 
 def _hash_windows(length: int, buckets: int) -> Callable:
@@ -136,9 +139,9 @@ def _hash_windows(length: int, buckets: int) -> Callable:
 
 def _flat(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """``(key, start)`` of every window in rows that gather starts by key."""
-    starts = [np.frombuffer(s.as_buffer(), np.int32) for s in rows["starts"].combine_chunks().flatten()]
+    starts = [np.cumsum(np.frombuffer(s.as_buffer(), np.int32)) for s in rows["starts"].combine_chunks().flatten()]
     keys = rows["keys"].combine_chunks().flatten().to_numpy()
-    return np.repeat(keys, [len(s) for s in starts]), np.concatenate([np.empty(0, np.int32), *starts])
+    return np.repeat(keys, [len(s) for s in starts]), np.concatenate([np.empty(0, np.int64), *starts])
 
 
 def _compare_windows(homes: int) -> Callable:
@@ -154,7 +157,7 @@ def _compare_windows(homes: int) -> Callable:
             same = hashes[order][1:] == hashes[order][:-1]
             again = order[np.r_[False, same] | np.r_[same, False]]
             key, start = key[again], start[again]
-        order = np.argsort(key, kind="stable")
+        order = np.lexsort((start, key))
         key, start = key[order], start[order]
         home = (key.view(np.uint64) % np.uint64(homes)).astype(np.int32)
         found = [(h, *_places(key[home == h], start[home == h])) for h in np.unique(home).tolist()]
@@ -167,7 +170,7 @@ def _compare_windows(homes: int) -> Callable:
 def _by_text(rows: pa.Table) -> pa.Table:
     """All repeated windows of each text of one home, in one row."""
     key, start = _flat(rows)
-    order = np.argsort(key, kind="stable")
+    order = np.lexsort((start, key))
     key, starts = _places(key[order], start[order])
     return pa.table({"key": key, "starts": pa.array(starts, pa.binary())})
 
@@ -184,7 +187,7 @@ def _kept(text: str | None, whole: list | None, starts: bytes | None, length: in
     """Remaining bytes, all bytes, removed bytes and removed runs of one text."""
     data = (text or "").encode()
     spans = [np.array([(r["start"], r["start"] + r["count"] - 1 + length) for r in whole or []], np.int64).reshape(-1, 2)]
-    at = np.frombuffer(starts or b"", np.int32).astype(np.int64)
+    at = np.cumsum(np.frombuffer(starts or b"", np.int32))
     spans.append(np.stack([at, at + length], axis=1))
     spans = np.concatenate(spans)
     if not len(spans):
