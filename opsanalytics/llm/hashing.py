@@ -16,7 +16,7 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = np.random.default_rng(1).integers(1, 1 << 64, 256, dtype=np.uint64)
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:

@@ -25,6 +25,7 @@ from opsanalytics.session import ensure_checkpoint_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SIZE = 30, 5   # misses a pair of similarity 0.8 about once in 150,000
+VERIFIED_ROWS = 500        # pairs whose texts are compared at once
 CHAIN_ROWS = 1024          # neighbours are found within parts of a bucket of about this size
 
 _SPACES = np.zeros(256, bool)
@@ -100,7 +101,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose sets of shingles have a Jaccard similarity of ``SIMILARITY`` or more."""
-    for batch in batches:
+    for batch in (b.slice(i, VERIFIED_ROWS) for b in batches for i in range(0, len(b), VERIFIED_ROWS)):
         sets = []
         for name in ("text_a", "text_b"):
             found = []

@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-REMEMBERED_UNITS = 600_000  # about 150 MB per Python worker
+REMEMBERED_UNITS = 400_000  # about 100 MB per Python worker
 SHORT_UNIT = 48
 BATCH_CHARS = 4 << 20
 
