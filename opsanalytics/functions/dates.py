@@ -11,11 +11,13 @@ SERIAL_EPOCH = "1899-12-30"
 # Serial 2 is 1900-01-01 and serial 2958466 would be 10000-01-01: the accepted range.
 FIRST_SERIAL = 2
 END_SERIAL = 2958466
+# Serial of 0001-01-01, the earliest date there is.
+EARLIEST_SERIAL = -693593
 MICROS_PER_DAY = 86_400_000_000
 
 # English weekday names that may prefix a long-form date ("Monday, March 4, 2024").
 WEEKDAY_PREFIX = r"(?i)^(monday|tuesday|wednesday|thursday|friday|saturday|sunday),\s*"
-DECIMAL_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
+DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
 
 # Lead time in days from order to availability, per receiving plant.
 DEFAULT_LEAD_DAYS = {"VN49": 28, "VNT0": 35}
@@ -25,16 +27,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def serial_to_timestamp(c: Column | str) -> Column:
+def serial_to_timestamp(c: Column | str, first: int = FIRST_SERIAL) -> Column:
     """Spreadsheet serial day number (text or number) to ``timestamp_ntz``.
 
     The epoch is 1899-12-30 and the fraction is the time of day, rounded to the
-    microsecond.  Text that is not a plain decimal number, and any result outside
-    1900-01-01 .. 9999-12-31, gives NULL.
+    microsecond.  Text that is not a plain decimal number, serials below ``first``
+    and results after 9999-12-31 give NULL.
     """
     text = F.trim(_col(c).cast("string"))
     number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("decimal(38,12)"))
-    in_range = (number >= F.lit(FIRST_SERIAL)) & (number < F.lit(END_SERIAL))
+    in_range = (number >= F.lit(first)) & (number < F.lit(END_SERIAL))
     micros = F.round(number * F.lit(MICROS_PER_DAY), 0).cast("bigint")
     epoch = F.expr(f"TIMESTAMP_NTZ '{SERIAL_EPOCH} 00:00:00'")
     return F.when(in_range, F.timestamp_add("MICROSECOND", micros, epoch))

@@ -58,8 +58,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def _on_cluster(spark: SparkSession, path: str):
+    """A path and its file system, as the cluster knows them."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the cluster file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, fs = _on_cluster(spark, path)
+    return fs.exists(p)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths on the cluster file system that match a pattern with ``*``, sorted."""
+    p, fs = _on_cluster(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(p) or [])
+
+
+def move_path(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder on the cluster file system; ``target`` must not exist yet."""
+    (src, fs), (dst, _) = _on_cluster(spark, source), _on_cluster(spark, target)
+    fs.mkdirs(dst.getParent())
+    if fs.exists(dst) or not fs.rename(src, dst):
+        raise OSError(f"could not move {source} to {target}")

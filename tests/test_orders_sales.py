@@ -46,6 +46,17 @@ def test_open_order_store_merges_incrementally(spark, tmp_path):
     assert sorted(map(tuple, one_shot.collect())) == sorted(map(tuple, got.collect()))
 
 
+def test_merge_runs_again_after_a_half_written_week(spark, tmp_path):
+    store = orders.OpenOrderStore(spark, str(tmp_path / "store"))
+    store.merge(weeks(spark).where(F.col("extract_week") <= F.lit(WEEK_1)))
+    broken = tmp_path / "store" / f"through={WEEK_2}" / "unfinished"
+    broken.mkdir(parents=True)
+    (broken / "part-00000.parquet").write_bytes(b"cut off")
+    assert store.applied_through() == WEEK_1
+    now = store.merge(weeks(spark).where(F.col("extract_week") <= F.lit(WEEK_2)))
+    assert store.applied_through() == WEEK_2 and [r.order_no for r in now.collect()] == [1]
+
+
 def test_open_lines_close_when_missing(spark, tmp_path):
     store = orders.OpenOrderStore(spark, str(tmp_path / "store"))
     store.merge(weeks(spark).where(F.col("extract_week") <= F.lit(WEEK_1)))
