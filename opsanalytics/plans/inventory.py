@@ -373,6 +373,15 @@ def _movement_inputs(t: Tables):
     return opening_stock(t.plant_stock), inbound, outbound
 
 
+def date_dimension_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the two-year calendar, extended to every posting date of the goods issues, and return it."""
+    first, last = Tables(spark, base).outbound_moves.agg(F.min("posting_date"), F.max("posting_date")).first()
+    calendar = write_table(date_dimension(spark, HORIZON_START, HORIZON_END), run_folder(spark, "calendar"))
+    extended = date_dimension(spark, min(first or HORIZON_START, HORIZON_START), max(last or HORIZON_END, HORIZON_END),
+                              calendar)
+    return write_table(extended, run_folder(spark, "calendar"))
+
+
 def closing_inventory_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the two-year closing-inventory table partitioned by month and return it."""
     opening, inbound, outbound = _movement_inputs(Tables(spark, base))
