@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from opsanalytics.operators.ranking import fill_forward
 
@@ -53,25 +53,23 @@ def quote_rollup(lines: DataFrame, recipes: DataFrame, prices: DataFrame, cost_t
     An item without a recipe is priced as itself under ``direct_type``.  A
     component's price is its first price-list row (lowest ``row_no``); a
     miss leaves the cost NULL and is counted, and never multiplies rows.
+    Costs of types not listed are totalled as ``other_cost``.
     """
     first_price = prices.groupBy("component").agg(F.min_by("unit_price", "row_no").alias("unit_price"))
-    has_recipe = recipes.select("item").distinct().withColumn("__has", F.lit(True))
-    recipes = recipes.withColumnRenamed("qty", "recipe_qty")
-    ln = lines.join(has_recipe, "item", "left")
-    expanded = (ln.where(F.col("__has")).join(recipes, "item")
-                .select("quote_id", "item", "component", "cost_type",
-                        (F.col("qty") * F.col("recipe_qty")).alias("component_qty"))
-                .unionByName(ln.where(F.col("__has").isNull())
-                             .select("quote_id", "item", F.col("item").alias("component"),
-                                     F.lit(direct_type).alias("cost_type"), F.col("qty").alias("component_qty"))))
+    parts = recipes.select("item", F.struct("component", "cost_type", "qty").alias("part"))
+    own = F.struct(F.col("item").alias("component"), F.lit(direct_type).alias("cost_type"),
+                   F.lit(1).cast(recipes.schema["qty"].dataType).alias("qty"))
+    expanded = (lines.join(parts, "item", "left").withColumn("part", F.coalesce("part", own))
+                .select("quote_id", "part.component", "part.cost_type", (F.col("qty") * F.col("part.qty")).alias("qty")))
     priced = expanded.join(first_price, "component", "left").withColumn(
-        "cost", (F.col("component_qty") * F.col("unit_price")).cast("decimal(28,2)"))
+        "cost", (F.col("qty") * F.col("unit_price")).cast("decimal(28,2)"))
     types = [*cost_types, direct_type]
-    wide = priced.groupBy("quote_id").pivot("cost_type", types).agg(F.sum("cost"))
-    counts = priced.groupBy("quote_id").agg(F.count(F.lit(1)).alias("components"),
-                                            F.count_if(F.col("unit_price").isNull()).alias("unpriced"))
-    zero = F.lit(0).cast("decimal(28,2)")
-    total = sum((F.coalesce(F.col(t), zero) for t in types[1:]), F.coalesce(F.col(types[0]), zero))
-    return (wide.join(counts, "quote_id")
-            .select("quote_id", *[F.coalesce(F.col(t), zero).cast("decimal(28,2)").alias(f"{t}_cost") for t in types],
-                    total.cast("decimal(28,2)").alias("total_cost"), "components", "unpriced"))
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col("cost"))), F.lit(0)).cast("decimal(28,2)")
+
+    listed = F.coalesce(F.col("cost_type").isin(types), F.lit(False))
+    return priced.groupBy("quote_id").agg(
+        *[total(F.col("cost_type") == t).alias(f"{t}_cost") for t in types], total(~listed).alias("other_cost"),
+        total(F.lit(True)).alias("total_cost"), F.count(F.lit(1)).alias("components"),
+        F.count_if(F.col("unit_price").isNull()).alias("unpriced"))

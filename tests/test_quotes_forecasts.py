@@ -26,14 +26,15 @@ def test_quote_rollup_first_price_and_misses(spark):
     lines = spark.createDataFrame([(1, "kit", Decimal("2")), (1, "bolt", Decimal("3"))],
                                   "quote_id long, item string, qty decimal(18,2)")
     recipes = spark.createDataFrame([("kit", "bolt", "material", Decimal("4")), ("kit", "hour", "labour", Decimal("1")),
-                                     ("kit", "gasket", "material", Decimal("1"))],
+                                     ("kit", "gasket", "material", Decimal("1")), ("kit", "bolt", "freight", Decimal("10"))],
                                     "item string, component string, cost_type string, qty decimal(18,2)")
     prices = spark.createDataFrame([("bolt", 2, Decimal("9.00")), ("bolt", 1, Decimal("0.50")),
                                     ("hour", 1, Decimal("30.00"))],
                                    "component string, row_no int, unit_price decimal(18,2)")
     row = quotes.quote_rollup(lines, recipes, prices, ["material", "labour"]).first()
-    assert (row.material_cost, row.labour_cost, row.direct_cost, row.total_cost, row.unpriced) == (
-        Decimal("4.00"), Decimal("60.00"), Decimal("1.50"), Decimal("65.50"), 1)
+    # Freight is no listed type: it counts in the total and as other cost.
+    assert (row.material_cost, row.labour_cost, row.direct_cost, row.other_cost, row.total_cost, row.unpriced) == (
+        Decimal("4.00"), Decimal("60.00"), Decimal("1.50"), Decimal("10.00"), Decimal("75.50"), 1)
 
 
 def test_forecast_vs_actual(spark):
