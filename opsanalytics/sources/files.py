@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -10,19 +12,26 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from opsanalytics.functions.dates import parse_mixed_date
 from opsanalytics.operators.relational import normalize_headers, q
+from opsanalytics.session import move_path, path_exists
 from opsanalytics.sources.tables import write_table
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true",
-               "mode": "FAILFAST"}
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "mode": "FAILFAST"}
+
+
+def has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted CSV value runs over a line's end: some line then holds an odd number of quotes."""
+    quotes = F.length(F.regexp_replace("value", '[^"]', ""))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = False) -> DataFrame:
     """Headed CSV with quoted commas and doubled quotes; a leading byte-order mark is dropped.
 
     Without ``schema`` every column is text unless ``infer`` is set, because
-    identifiers with leading zeros look numeric.
+    identifiers with leading zeros look numeric.  A large file is split over
+    many tasks unless quoted values hold line breaks.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=has_line_breaks(spark, path))
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
@@ -95,22 +104,30 @@ def load_csv_folder(spark: SparkSession, folder: str, target_root: str, date_col
     """Load every ``.csv`` in ``folder`` into its own Parquet table below ``target_root``.
 
     Each file is read, cleaned and written by Spark; up to ``parallel_files``
-    files run as concurrent jobs.  A table of the same name is replaced.  A
-    failing file is recorded and the rest go on.  Returns one status row per file.
+    files run as concurrent jobs.  A table of the same name is replaced once the
+    new one is complete; the earlier one moves to ``_replaced`` below ``target_root``.
+    A failing file is recorded and the rest go on; files that would fill the same
+    table all fail.  Returns one status row per file.
     """
-    date_cols = list(date_cols)
+    date_cols, root, names = list(date_cols), target_root.rstrip("/"), list_files(spark, folder)
+    claims = Counter(table_name_for(name).lower() for name in names)
 
     def load(name: str) -> LoadStatus:
-        table = table_name_for(name)
+        table, run = table_name_for(name), uuid.uuid4().hex
         try:
+            if claims[table.lower()] > 1:
+                raise ValueError(f"several files would fill table {table}")
             raw = read_csv(spark, f"{folder.rstrip('/')}/{name}", (schemas or {}).get(table))
-            stored = write_table(clean_extract(raw, date_cols), f"{target_root.rstrip('/')}/{table}")
-            return LoadStatus(name, table, stored.count(), True, None)
+            rows = write_table(clean_extract(raw, date_cols), f"{root}/_loading/{table}-{run}").count()
+            if path_exists(spark, f"{root}/{table}"):
+                move_path(spark, f"{root}/{table}", f"{root}/_replaced/{table}-{run}")
+            move_path(spark, f"{root}/_loading/{table}-{run}", f"{root}/{table}")
+            return LoadStatus(name, table, rows, True, None)
         except Exception as exc:  # record the failure, keep loading the other files
             return LoadStatus(name, table, None, False, f"{type(exc).__name__}: {exc}"[:2000])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_files)) as pool:
-        statuses = list(pool.map(load, list_files(spark, folder)))
+        statuses = list(pool.map(load, names))
     return spark.createDataFrame([tuple(s.__dict__.values()) for s in statuses], LOAD_STATUS_SCHEMA)
 
 

@@ -79,12 +79,19 @@ def read_workbooks(spark: SparkSession, folder: str, sheets: Sequence[str] | Non
                    skip: Sequence[str] = ("Overview",)) -> DataFrame:
     """Rows of every chosen sheet of every ``.xlsx`` in ``folder``, with file and sheet names.
 
-    Lock files (names starting with '~') are ignored.  Files are spread
-    over tasks; one workbook must fit in a task's memory.
+    Lock files (names starting with '~') are ignored.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-             .where(~F.regexp_extract("path", r"([^/]+)$", 1).startswith("~"))
-             .select("path", "content"))
+             .where(~F.regexp_extract("path", r"([^/]+)$", 1).startswith("~")))
+    return decode_workbooks(files, sheets, skip)
+
+
+def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None,
+                     skip: Sequence[str] = ("Overview",)) -> DataFrame:
+    """Rows of every chosen sheet of workbooks given as ``(path, content)``.
+
+    Files are spread over tasks; one workbook must fit in a task's memory.
+    """
     chosen, skipped = (list(sheets) if sheets is not None else None), list(skip)
     # The decoder travels with the task, so executors need no copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -96,7 +103,7 @@ def read_workbooks(spark: SparkSession, folder: str, sheets: Sequence[str] | Non
                 rows = [(name, s, r, cells) for s, r, cells in decode_workbook(content, chosen, skipped)]
                 yield pd.DataFrame(rows, columns=["file", "sheet", "row_no", "cells"])
 
-    return files.repartition(F.col("path")).mapInPandas(decode, CELL_ROWS_SCHEMA)
+    return files.select("path", "content").repartition(F.col("path")).mapInPandas(decode, CELL_ROWS_SCHEMA)
 
 
 def merge_header_rows(cells: DataFrame, id_cols: int = 2) -> DataFrame:
@@ -104,12 +111,10 @@ def merge_header_rows(cells: DataFrame, id_cols: int = 2) -> DataFrame:
 
     Row 1 is filled rightwards, then a column is named ``top - bottom``.  The
     leading ``id_cols`` columns and columns with no top label use row 2
-    alone; a blank row-2 cell uses the top label alone.
+    alone; a blank row-2 cell uses the top label alone.  Columns without any
+    label are named by position (``column 5``), and a name that comes again in a
+    sheet is numbered (``Total (2)``), so no cell is lost.
     """
-    top = cells.where("row_no = 1").select("file", "sheet", F.col("cells").alias("top"))
-    bottom = cells.where("row_no = 2").select("file", "sheet", F.col("cells").alias("bottom"))
-    width = F.greatest(F.size(F.coalesce("top", F.array())), F.size(F.coalesce("bottom", F.array())))
-
     def padded(c: str) -> F.Column:
         arr = F.coalesce(F.col(c), F.array().cast("array<string>"))
         return F.concat(arr, F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size(arr)))
@@ -118,16 +123,26 @@ def merge_header_rows(cells: DataFrame, id_cols: int = 2) -> DataFrame:
         "aggregate(top, named_struct('out', cast(array() as array<string>), 'last', cast(null as string)), "
         "(acc, x) -> named_struct('out', concat(acc.out, array(coalesce(x, acc.last))), "
         "'last', coalesce(x, acc.last))).out")
-    headers = (top.join(bottom, ["file", "sheet"], "full").withColumn("width", width)
-               .select("file", "sheet", "width", padded("top").alias("top"), padded("bottom").alias("bottom"))
+    headers = (cells.groupBy("file", "sheet")
+               .agg(F.max(F.when(F.col("row_no") == 1, F.col("cells"))).alias("top"),
+                    F.max(F.when(F.col("row_no") == 2, F.col("cells"))).alias("bottom"),
+                    F.max(F.size("cells")).alias("width"))
+               # Labels reach as far as the header rows do; columns beyond them have none.
+               .withColumn("labelled", F.greatest(F.size(F.coalesce("top", F.array())),
+                                                  F.size(F.coalesce("bottom", F.array()))))
+               .select("file", "sheet", "width", "labelled", padded("top").alias("top"), padded("bottom").alias("bottom"))
                .withColumn("top", filled))
-    names = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda i: F.when(
-        (i < id_cols) | F.get("top", i).isNull(), F.get("bottom", i)).when(
-        F.get("bottom", i).isNull(), F.get("top", i)).otherwise(
-        F.concat(F.get("top", i), F.lit(" - "), F.get("bottom", i))))
+    top, bottom = (lambda i: F.when(i < F.col("labelled"), F.get("top", i))), (lambda i: F.get("bottom", i))
+    names = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda i: F.coalesce(
+        F.when((i < id_cols) | top(i).isNull(), bottom(i)).when(bottom(i).isNull(), top(i))
+        .otherwise(F.concat(top(i), F.lit(" - "), bottom(i))),
+        F.concat(F.lit("column "), (i + 1).cast("string"))))
     heads = headers.select("file", "sheet", F.when(F.col("width") > 0, names).otherwise(F.array()).alias("names"))
-    data = cells.where("row_no > 2")
-    return data.join(heads, ["file", "sheet"], "left").select("file", "sheet", "row_no", "names", "cells")
+    before = F.expr("transform(names, (n, i) -> size(filter(slice(names, 1, i), x -> x = n)))")
+    numbered = F.zip_with("names", before, lambda n, k: F.when(k == 0, n).otherwise(
+        F.concat(n, F.lit(" ("), (k + 1).cast("string"), F.lit(")"))))
+    return (cells.where("row_no > 2").join(heads.withColumn("names", numbered), ["file", "sheet"], "left")
+            .select("file", "sheet", "row_no", "names", "cells"))
 
 
 def append_sheets(merged: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -137,14 +152,10 @@ def append_sheets(merged: DataFrame, columns: Sequence[str] | None = None) -> Da
     small list: names only, never data) in order of first appearance.
     """
     if columns is None:
-        found = (merged.select("file", "sheet", F.posexplode("names").alias("pos", "name"))
-                 .where(F.col("name").isNotNull())
+        found = (merged.select("file", "sheet", "names").distinct()
+                 .select("file", "sheet", F.posexplode("names").alias("pos", "name"))
                  .groupBy("name").agg(F.min(F.struct("pos", "file", "sheet")).alias("first"))
                  .orderBy("first").collect())
         columns = [r["name"] for r in found]
-    as_map = F.map_from_arrays(
-        F.transform("names", lambda n, i: F.coalesce(n, F.concat(F.lit("__blank"), i.cast("string")))),
-        F.slice(F.concat("cells", F.array_repeat(F.lit(None).cast("string"), F.size("names"))),
-                1, F.size("names")))
-    keyed = merged.select("file", "sheet", "row_no", as_map.alias("m"))
-    return keyed.select(*[F.col("m").getItem(c).alias(c) for c in columns], "file", "sheet")
+    cell = {c: F.get("cells", (F.array_position("names", c) - 1).cast("int")) for c in columns}
+    return merged.select(*[v.alias(c) for c, v in cell.items()], "file", "sheet")

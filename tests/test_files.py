@@ -39,6 +39,36 @@ def test_folder_load_reports_every_file(spark, tmp_path):
     assert again["purchase lines.csv"] == 2
 
 
+def test_failed_reload_keeps_the_earlier_table(spark, tmp_path):
+    src, dst = tmp_path / "in", tmp_path / "out"
+    src.mkdir()
+    write(src / "stock.csv", ["Plant", "Qty"], [["A", "1"], ["B", "2"]])
+    assert load_csv_folder(spark, str(src), str(dst)).first().ok
+    (src / "stock.csv").write_text("Plant,Qty\nA,1\nB,2,3,4\n")
+    assert not load_csv_folder(spark, str(src), str(dst)).first().ok
+    assert spark.read.parquet(str(dst / "stock")).count() == 2
+
+
+def test_files_for_one_table_all_fail(spark, tmp_path):
+    for name in ("a b.csv", "a-b.csv"):
+        write(tmp_path / name, ["x"], [["1"]])
+    assert [r.ok for r in load_csv_folder(spark, str(tmp_path), str(tmp_path / "out")).collect()] == [False, False]
+
+
+def test_line_breaks_are_read_and_plain_files_are_split(spark, tmp_path):
+    write(tmp_path / "breaks.csv", ["id", "note"], [["1", "two\nlines"], ["2", 'a "quoted" word']])
+    assert [r.note for r in read_csv(spark, str(tmp_path / "breaks.csv")).orderBy("id").collect()] == [
+        "two\nlines", 'a "quoted" word']
+    write(tmp_path / "plain.csv", ["id", "note"], [[str(i), "x" * 90] for i in range(20_000)])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "262144")
+    try:
+        plain = read_csv(spark, str(tmp_path / "plain.csv"))
+        assert plain.rdd.getNumPartitions() > 1 and plain.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_views_staging_and_export(spark, tmp_path):
     from pyspark.sql import types as T
 

@@ -1,9 +1,12 @@
 import csv
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from opsanalytics.plans.inventory import shipped_lines
+from opsanalytics.sources.files import clean_extract
 from opsanalytics.streaming import ingest, outbound
 
 
@@ -36,6 +39,24 @@ def test_ingest_appends_each_file_once(spark, tmp_path):
                    (2, 120, dt.datetime(2024, 3, 4), "po 2023-01-09.csv")]
 
 
+def test_swapped_columns_stop_the_ingestion(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("sent,received\n1,2\n")
+    paths = [str(tmp_path / p) for p in ("in", "out", "progress")]
+    with pytest.raises(StreamingQueryException):
+        ingest.ingest_new_files(spark, *paths, schema="received int, sent int", clean=lambda raw: raw)
+    assert not list((tmp_path / "out").glob("part-*"))
+
+
+def test_other_extracts_are_ingested_by_their_own_schema(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("order_no,due_date\n7,45002\n")
+    paths = [str(tmp_path / p) for p in ("in", "out", "progress")]
+    ingest.ingest_new_files(spark, *paths, schema="order_no long, due_date string",
+                            clean=lambda raw: clean_extract(raw, ["due_date"]))
+    assert [tuple(r) for r in spark.read.parquet(paths[1]).collect()] == [(7, dt.datetime(2023, 3, 17))]
+
+
 def issue(doc, item, posting, loaded, qty, status="SHIPPED", material=1, plant="VN49"):
     return (doc, item, material, plant, posting, qty, status, None, 7, loaded)
 

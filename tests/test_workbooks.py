@@ -48,3 +48,13 @@ def test_two_header_rows_are_merged_and_sheets_appended(spark, tmp_path):
     assert got == [("1", "bolt", "3", "7.5", None, None, "east.xlsx", "Jan"),
                    ("2", None, "4", None, None, None, "east.xlsx", "Jan"),
                    ("9", "nut", "1", None, None, "x", "west.xlsx", "Jan")]
+
+
+def test_cells_without_a_header_and_repeated_headers_are_kept(spark, tmp_path):
+    write_book(tmp_path / "east.xlsx", {"Jan": [
+        [("C", "Jan")], [("A", "Id"), ("C", "Total"), ("D", "Total")],
+        [("A", "1"), ("B", "unnamed"), ("C", 3), ("D", 4), ("F", "far right")]]})
+    out = append_sheets(merge_header_rows(read_workbooks(spark, str(tmp_path))))
+    assert out.first().asDict() == {
+        "Id": "1", "column 2": "unnamed", "Jan - Total": "3", "Jan - Total (2)": "4", "column 5": None,
+        "column 6": "far right", "file": "east.xlsx", "sheet": "Jan"}
