@@ -3,38 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from opsanalytics.operators.ranking import average_ranks_by_column
 
 
-def _pair_r(a: Column, b: Column) -> Column:
-    """Pearson r over rows where both are present; NULL when constant or fewer than 2 rows."""
-    both = a.isNotNull() & b.isNotNull()
-    am, bm = F.when(both, a), F.when(both, b)
-    cov = F.covar_samp(am, bm)
-    den = F.stddev_samp(am) * F.stddev_samp(bm)
-    return F.when(den > 0, F.try_divide(cov, den))
-
-
 def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(col_a, col_b, r)`` for every ordered pair, self-pairs included, in one pass.
+    """``(col_a, col_b, r)`` for every ordered pair, self-pairs included.
 
-    Each unordered pair is aggregated once and mirrored, so r(a, b) = r(b, a)
-    exactly.  Partial aggregation keeps the pass map-side.
+    r covers the rows where both values are present and is NULL when one is constant or fewer
+    than 2 rows are left.  Each row gives one entry per unordered pair, which is summed up
+    before the shuffle to one row per pair and task; mirroring makes r(a, b) = r(b, a) exact.
     """
-    cols = list(cols)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    agg = df.select([F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)]).agg(
-        *[_pair_r(F.col(f"c{i}"), F.col(f"c{j}")).alias(f"r_{i}_{j}") for i, j in pairs])
-    entries = []
-    for i, j in pairs:
-        entries.append(f"'{cols[i]}', '{cols[j]}', r_{i}_{j}")
-        if i != j:
-            entries.append(f"'{cols[j]}', '{cols[i]}', r_{i}_{j}")
-    return agg.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) as (col_a, col_b, r)")
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    value = {c: F.col(c).cast("double") for c in cols}
+    entries = F.array(*[F.struct(F.lit(i).alias("pair"), F.when(value[b].isNotNull(), value[a]).alias("x"),
+                                 F.when(value[a].isNotNull(), value[b]).alias("y")) for i, (a, b) in enumerate(pairs)])
+    spread = F.stddev_samp("x") * F.stddev_samp("y")
+    found = (df.select(F.inline(entries)).groupBy("pair")
+             .agg(F.when(spread > 0, F.try_divide(F.covar_samp("x", "y"), spread)).alias("r")))
+    names = [F.struct(F.lit(i).alias("pair"), F.lit(x).alias("col_a"), F.lit(y).alias("col_b"))
+             for i, (a, b) in enumerate(pairs) for x, y in dict.fromkeys([(a, b), (b, a)])]
+    listed = df.sparkSession.range(1).select(F.inline(F.array(*names)))
+    return listed.join(found, "pair", "left").select("col_a", "col_b", "r")
 
 
 def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -72,10 +64,7 @@ def linear_fit(df: DataFrame, x: str, y: str, keys: Sequence[str] = ()) -> DataF
                     r2.alias("r2"))
 
 
-def strong_pairs(matrix: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Pairs with r strictly above ``threshold`` (NULL never kept), ascending by r."""
-    return matrix.where(F.col("r") > threshold).orderBy("r", "col_a", "col_b")
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+def strong_pairs(matrix: DataFrame, threshold: float = 0.5, column: str | None = None) -> DataFrame:
+    """Pairs with r strictly above ``threshold`` (NULL never kept), ascending by r; only those of ``column`` if given."""
+    chosen = matrix if column is None else matrix.where(F.col("col_a") == column)
+    return chosen.where(F.col("r") > threshold).orderBy("r", "col_a", "col_b")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from opsanalytics.plans.inventory import not_cancelled, shipped_lines
 from opsanalytics.sources.tables import Tables
 
-# Relative standard deviation of the distinct-customer sketch: about 1.6% error.
-REACH_RSD = 0.02
+# Binary logarithm of the distinct-customer sketch's size: about 1.6% error.
+REACH_LG_K = 12
 
 
 def monthly_outbound_by_material(outbound: DataFrame) -> DataFrame:
@@ -39,15 +39,16 @@ def top_customers_by_year(outbound: DataFrame, customers: DataFrame, n: int = 10
                     "lines"))
 
 
-def approx_customers_per_material(outbound: DataFrame, rsd: float = REACH_RSD) -> DataFrame:
-    """Estimated distinct customers per month and material (HyperLogLog++ sketch).
+def approx_customers_per_material(outbound: DataFrame, lg_k: int = REACH_LG_K) -> DataFrame:
+    """Estimated distinct customers per month and material (HyperLogLog sketch).
 
-    Sketches merge map-side, so a material bought by a large share of all
-    customers costs one fixed-size sketch per task, not a customer list.
+    Sketches merge map-side and grow with what they count up to a fixed size, so the many
+    groups of a few customers stay small and a material bought by very many costs
+    one bounded sketch per task, not a customer list.
     """
     return (outbound.where(F.col("customer").isNotNull() & not_cancelled())
             .groupBy(F.trunc("posting_date", "month").alias("month"), "material")
-            .agg(F.approx_count_distinct("customer", rsd).cast("bigint").alias("customers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer", lg_k)).cast("bigint").alias("customers")))
 
 
 def outbound_qty_percentiles(outbound: DataFrame, accuracy: int = 10000) -> DataFrame:

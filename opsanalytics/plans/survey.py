@@ -35,17 +35,17 @@ def survey_summary(wide: DataFrame, respondent: str, ids: Sequence[str]) -> tupl
 
 
 def strong_correlations(films: DataFrame, numeric: Sequence[str], text: Sequence[str],
-                        threshold: float = 0.5) -> DataFrame:
+                        threshold: float = 0.5, column: str | None = None) -> DataFrame:
     """Column pairs whose Pearson r exceeds ``threshold`` after coding text columns.
 
     Incomplete rows are dropped first; text columns become their position
-    among sorted distinct values; self-pairs and both orders are listed.
+    among sorted distinct values; self-pairs and both orders are listed.  ``column`` keeps the pairs of one column.
     """
     complete = films.select(*numeric, *text).na.drop(how="any")
     coded = encode_categories(complete, list(text))
     cols = [*numeric, *text]
     matrix = pearson_matrix(coded.select(*numeric, *[F.col(f"{t}_code").alias(t) for t in text]), cols)
-    return strong_pairs(matrix, threshold)
+    return strong_pairs(matrix, threshold, column)
 
 
 def release_year_tokens(df: DataFrame, key: str, col: str = "released") -> DataFrame:

@@ -9,7 +9,7 @@ from opsanalytics.operators.relational import (
     normalize_headers, profile_columns, reconcile_counts, recode_values, running_total, skip_first_keys, value_counts,
 )
 from opsanalytics.operators.reshape import explode_list, flatten_structs, unpivot_columns
-from opsanalytics.operators.stats import linear_fit, pearson_matrix, spearman_matrix
+from opsanalytics.operators.stats import linear_fit, pearson_matrix, spearman_matrix, strong_pairs
 
 
 def test_normalize_headers(spark):
@@ -202,3 +202,10 @@ def test_fill_forward_across_partitions(spark):
         assert got[("big", i)] == ("h" + str(last) if last else None)
     assert [got[("small", i)] for i in (1, 2, 3)] == [None, "x", "x"]
     assert [got[(None, i)] for i in (1, 2)] == ["n", "n"]
+
+
+def test_strong_pairs_of_one_column(spark):
+    df = spark.createDataFrame([(1.0, 2.0, 3.0), (2.0, 4.0, 1.0), (3.0, 6.0, 2.5)], ["a", "b", "c"])
+    matrix = pearson_matrix(df, ["a", "b", "c"])
+    assert {(r.col_a, r.col_b) for r in strong_pairs(matrix, 0.5, "b").collect()} == {("b", "a"), ("b", "b")}
+    assert {r.r for r in pearson_matrix(df.limit(0), ["a", "b"]).collect()} == {None}
