@@ -5,10 +5,12 @@ Poisson process, at a rate equal to its weight, to random components of a signat
 earliest arrival of each component wins, and a document stops as soon as later arrivals can't
 win any more.  Two signatures agree in a component with their probability Jaccard similarity.
 
-Documents that agree in a whole band of components meet in a bucket.  There they are linked to
-the bucket's first document and to their neighbours, not to all others, and a link holds if
-the exact similarity of the texts reaches the threshold.  Linked documents form a class.
-Equal texts are handled as one, however many there are.
+Documents that agree in a whole band of components meet in a bucket.  There each is compared
+with the bucket's first document and with its neighbours, and a link holds if the exact
+similarity of the texts reaches the threshold.  That joins most buckets into one class.  The
+documents of all other buckets are joined on their rarest shingles: two sets that are similar
+enough must share one of those, so no pair is left out, and few others are compared.
+Linked documents form a class.  Equal texts are handled as one, however many there are.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ SIMILARITY = 0.8
 BANDS, BAND_SIZE = 30, 5   # misses a pair of similarity 0.8 about once in 150,000
 VERIFIED_ROWS = 500        # pairs whose texts are compared at once
 CHAIN_ROWS = 1024          # neighbours are found within parts of a bucket of about this size
+COUNTED_TEXTS = 20_000     # about so many texts tell which shingles are common
+COMMON_SHINGLES = 500_000  # so many of those are told apart by how common they are
 
 _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -56,6 +60,15 @@ def shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return row[at], total
 
 
+def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, hash)`` of every different shingle of each text, in order."""
+    row, hashes = shingles(data, offsets)
+    order = np.lexsort((hashes, row))
+    row, hashes = row[order], hashes[order]
+    keep = np.r_[True, (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])][:len(row)]
+    return row[keep], hashes[keep]
+
+
 def signatures(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
     """ProbMinHash signatures, ``rows`` by ``BANDS * BAND_SIZE``, of weighted shingle sets."""
     parts = BANDS * BAND_SIZE
@@ -106,13 +119,9 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in ("text_a", "text_b"):
             found = []
             for first, data, offsets in text_slices(batch[name]):
-                row, hashes = shingles(data, offsets)
+                row, hashes = shingle_sets(data, offsets)
                 found.append((first + row, hashes))
-            row, hashes = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int), np.empty(0, np.uint64))
-            order = np.lexsort((hashes, row))
-            row, hashes = row[order], hashes[order]
-            keep = np.r_[True, (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])][:len(row)]
-            sets.append((row[keep], hashes[keep]))
+            sets.append([np.concatenate(x) for x in zip(*found)] if found else (np.empty(0, int), np.empty(0, np.uint64)))
         (row_a, a), (row_b, b) = sets
         row, both = np.r_[row_a, row_b], np.r_[a, b]
         order = np.lexsort((both, row))
@@ -123,6 +132,69 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([c.filter(pa.array(alike)) for c in (batch["a"], batch["b"])], names=["a", "b"])
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every different shingle of each text."""
+    for batch in batches:
+        for _, data, offsets in text_slices(batch["text"]):
+            yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(data, offsets)[1].view(np.int64))], names=["shingle"])
+
+
+def _least_shared(size):
+    """How many shingles two sets share at least if they are similar enough and hold ``size`` together."""
+    return SIMILARITY / (1 + SIMILARITY) * size - 1e-6
+
+
+def _rarest_shingles(texts: DataFrame) -> DataFrame:
+    """The shingles of each text (``node``, ``class``, ``text``) of which a similar text must share one.
+
+    ``place`` counts a text's shingles from the rarest on, and ``size`` is their number.  A text
+    that is similar to a larger one shares a shingle that is ``early`` in it.  That holds for any
+    order that is the same for all texts, so counting common shingles in a part of them is enough.
+    """
+    spark = texts.sparkSession
+    share = max(1, texts.count() // COUNTED_TEXTS)
+    counted = (texts.where(F.pmod("node", F.lit(share)) == 0).select("text").mapInArrow(_list_shingles, "shingle long")
+               .groupBy("shingle").count().where("count > 1").orderBy(F.desc("count")).limit(COMMON_SHINGLES).toArrow())
+    known, often = counted["shingle"].to_numpy().view(np.uint64), counted["count"].to_numpy()
+    order = np.argsort(known)
+    common = spark.sparkContext.broadcast((np.append(known[order], np.uint64(0)), np.append(often[order], 0)))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, often = common.value
+        for batch in batches:
+            nodes, classes = batch["node"].to_numpy(), batch["class"].to_numpy()
+            for first, data, offsets in text_slices(batch["text"]):
+                row, hashes = shingle_sets(data, offsets)
+                at = np.searchsorted(known[:-1], hashes)
+                order = np.lexsort((hashes, np.where(known[at] == hashes, often[at], 0), row))
+                row, hashes = row[order], hashes[order]
+                sizes = np.bincount(row, minlength=len(offsets) - 1)
+                place, size = np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row], sizes[row]
+                keep = place <= size - np.ceil(SIMILARITY * size - 1e-6)
+                row, hashes, place, size = row[keep], hashes[keep], place[keep], size[keep]
+                early = place <= size - np.ceil(_least_shared(2 * size))
+                columns = [hashes.view(np.int64), nodes[first + row], classes[first + row], size, place, early]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "node", "class", "size", "place", "early"])
+
+    return texts.select("node", "class", "text").mapInArrow(pick, "shingle long, node long, class long, size long, place long, early boolean")
+
+
+def _pairs_across_classes(texts: DataFrame) -> DataFrame:
+    """All pairs (``a``, ``b``) of texts in different classes that can be similar enough."""
+    rare = _rarest_shingles(texts).checkpoint()
+    # Within the class that holds most of a shingle's texts, none are paired, however many there are.
+    shared = (rare.groupBy("shingle", "class").agg(F.count(F.lit(1)).alias("n"), F.max("early").alias("early"))
+              .groupBy("shingle").agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.max("early").alias("any"), F.count(F.lit(1)).alias("classes"))
+              .where("classes > 1 and any").select("shingle", "main"))
+    rare = rare.join(shared, "shingle").withColumn("in_main", F.expr("class = main")).drop("main")
+    small = rare.where("early").withColumn("in_main", F.explode(F.expr("if(in_main, array(false), array(false, true))")))
+    least = F.ceil(_least_shared(F.col("x.size") + F.col("y.size")))
+    return (small.alias("x").join(rare.alias("y"), ["shingle", "in_main"])
+            .where("x.class != y.class and (x.size < y.size or x.size = y.size and x.node < y.node)")
+            .where((F.col("x.size") - F.col("x.place") >= least) & (F.col("y.size") - F.col("y.place") >= least))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+
+
 def connected_classes(links: DataFrame) -> DataFrame:
     """``(node, class)``: the smallest node that each node of ``links`` (``a``, ``b``) can reach.
 
@@ -159,19 +231,35 @@ def _classify(docs: DataFrame, key: str, text: str) -> DataFrame:
     members = signed.select("node", F.explode("buckets").alias("bucket")).checkpoint()
     buckets = (members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("n"))
                .where("low != high").select("bucket", "low", "n").checkpoint())
-    met = members.join(buckets, "bucket").where("node != low").distinct()
+    met = members.join(buckets, "bucket").distinct().checkpoint()
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / CHAIN_ROWS))
     beside = F.lag("node").over(Window.partitionBy("bucket", part).orderBy("node"))
-    met = met.select("node", "low", beside.alias("beside"))
-    pairs = (met.select(F.col("node").alias("b"), F.explode(F.array("low", "beside")).alias("a")).where("a is not null")
-             .select("a", "b").distinct().checkpoint())
-
-    # One document of each text that occurs in a pair brings the text.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
-    texts = keyed.alias("k").join(wanted.alias("w"), F.expr("k.node = w.node and k.key <=> w.first"), "left_semi")
-    side = lambda x: texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"))
-    links = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long")
-    classes = connected_classes(links.distinct().checkpoint())
+    pairs = (met.select("node", "low", beside.alias("beside")).select(F.col("node").alias("b"), F.explode(F.array("low", "beside")).alias("a"))
+             .where("a != b").select("a", "b").distinct().checkpoint())
+
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        """``(node, text)``; one document of each text brings it."""
+        wanted = wanted.join(nodes, "node")
+        return keyed.alias("k").join(wanted.alias("w"), F.expr("k.node = w.node and k.key <=> w.first"), "left_semi").select("node", "text")
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+        side = lambda x: texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"))
+        both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
+        return both.mapInArrow(_verify, "a long, b long").distinct().checkpoint()
+
+    links = links_among(pairs)
+    classes = connected_classes(links)
+
+    # In a bucket of several classes, texts that were not compared may still be similar.
+    placed = met.where("n > 2").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
+    split = placed.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
+    apart = placed.join(split, "bucket", "left_semi").select("node", "class").distinct().checkpoint()
+    if not apart.isEmpty():
+        texts = texts_of(apart.select("node")).dropDuplicates(["node"]).join(apart, "node").checkpoint()
+        more = links_among(_pairs_across_classes(texts).join(pairs, ["a", "b"], "left_anti").checkpoint())
+        if not more.isEmpty():
+            classes = connected_classes(links.unionByName(more))
 
     grouped = nodes.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     firsts = grouped.groupBy("class").agg(F.min("first").alias("__first"))

@@ -85,6 +85,21 @@ def test_near_duplicates_match_all_pairs(docs):
     assert neardup.drop_near_duplicates(docs).count() == len(set(group))
 
 
+def test_near_duplicates_are_found_among_filled_in_templates(spark):
+    # Made-up letters: all share most of their text, and two of each kind a little more.
+    rng = random.Random(7)
+    template, rows = prose(rng, 420).split(), []
+    for i in range(600):
+        own = prose(rng, 84).split()
+        for _ in range(2):
+            rows.append((len(rows), " ".join(template + own[:34] + prose(rng, 50).split())))
+    sets = [shingle_set(t) for _, t in rows]
+    alike = [i for i in range(0, len(rows), 2) if len(sets[i] & sets[i + 1]) >= 0.8 * len(sets[i] | sets[i + 1])]
+    assert len(alike) == 600 and len(sets[0] & sets[2]) < 0.75 * len(sets[0] | sets[2])
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(len(rows))}
+
+
 def test_classes_follow_long_chains(spark):
     n = 200
     links = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(1000, 1001), (1001, 1000)], "a long, b long")
