@@ -1,9 +1,10 @@
 """Finding near-duplicate documents with ProbMinHash.
 
-A document is the weighted set of its five-word shingles.  Each shingle sends arrivals of a
-Poisson process, at a rate equal to its weight, to random components of a signature; the
-earliest arrival of each component wins, and a document stops as soon as later arrivals can't
-win any more.  Two signatures agree in a component with their probability Jaccard similarity.
+A document is the set of its five-word shingles.  Each shingle sends arrivals of a Poisson
+process to random components of a signature; the earliest arrival of each component wins, and
+a document stops as soon as later arrivals can't win any more.  All shingles have the same
+rate, however often they occur, so two signatures agree in a component with the Jaccard
+similarity of the sets, by which links are judged too.
 
 Documents that agree in a whole band of components meet in a bucket.  There each is compared
 with the bucket's first document and with its neighbours, and a link holds if the exact
@@ -70,25 +71,20 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def signatures(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
-    """ProbMinHash signatures, ``rows`` by ``BANDS * BAND_SIZE``, of weighted shingle sets."""
+    """ProbMinHash signatures, ``rows`` by ``BANDS * BAND_SIZE``, of sets of shingles."""
     parts = BANDS * BAND_SIZE
-    order = np.lexsort((hashes, row))
-    row, hashes = row[order], hashes[order]
-    opens = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])][:len(row)])
-    weight = np.diff(np.append(opens, len(row)))
-    row, hashes = row[opens], hashes[opens]
     # The arrival time's bits lead, so the smallest number is the earliest arrival and names its shingle.
     best = np.full(rows * parts, np.iinfo(np.uint64).max, np.uint64)
     time, label, turn = np.zeros(len(row)), hashes & np.uint64(0xFFFFFFFF), 0
     while len(row):
         draw = mix(hashes, 2 * turn + 100)
-        time = time - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)) / weight
+        time = time - np.log(((draw >> np.uint64(11)).astype(float) + 0.5) / (1 << 53))
         part = (mix(draw, 7) % np.uint64(parts)).astype(np.int64)
         packed = (time.astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)) | label
         np.minimum.at(best, row * parts + part, packed)
         latest = (best.reshape(rows, parts).max(1) >> np.uint64(32)).astype(np.uint32)
         going = packed >> np.uint64(32) <= latest[row]
-        row, hashes, weight, time, label = row[going], hashes[going], weight[going], time[going], label[going]
+        row, hashes, time, label = row[going], hashes[going], time[going], label[going]
         turn += 1
     return (best & np.uint64(0xFFFFFFFF)).reshape(rows, parts)
 
@@ -100,7 +96,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fresh = np.sort(np.unique(nodes, return_index=True)[1])
         nodes, texts = nodes[fresh], batch["text"].take(pa.array(fresh))
         for first, data, offsets in text_slices(texts):
-            row, hashes = shingles(data, offsets)
+            row, hashes = shingle_sets(data, offsets)
             used, row = np.unique(row, return_inverse=True)
             bands = signatures(row, hashes, len(used)).reshape(len(used), BANDS, BAND_SIZE)
             bucket = np.zeros((len(used), BANDS), np.uint64)

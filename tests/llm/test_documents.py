@@ -100,6 +100,16 @@ def test_near_duplicates_are_found_among_filled_in_templates(spark):
     assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(len(rows))}
 
 
+def test_a_line_repeated_often_does_not_part_near_duplicates(spark):
+    rng = random.Random(8)
+    rows = []  # made-up texts with a last line that occurs once or a hundred times
+    for i in range(20):
+        body, line = prose(rng, 300), "\n" + prose(rng, 10)
+        rows += [(2 * i, body + line), (2 * i + 1, body + line * 100)]
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i - i % 2 for i in range(len(rows))}
+
+
 def test_classes_follow_long_chains(spark):
     n = 200
     links = spark.createDataFrame([(i, i + 1) for i in range(n)] + [(1000, 1001), (1001, 1000)], "a long, b long")
