@@ -3,8 +3,8 @@
 Events of the standard library's parser are gathered into lines, one per block of text.
 Lines in menus, forms, adverts and the like are marked by their elements.  Every line gets
 its ratio of text to tags; the ratios are smoothed with a Gaussian, and a threshold between
-their two clusters picks content lines.  The smallest element that holds nearly all text of
-those lines is the article: all its lines are kept but the marked ones.
+their two clusters picks content lines.  The smallest element that holds all of those, and all
+marked-up articles, is the article: all its lines are kept but the marked ones.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 SMOOTHING = np.array([0.054, 0.244, 0.404, 0.244, 0.054])  # Gaussian of one line's width
-ARTICLE_SHARE = 0.8
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset(
@@ -47,7 +46,7 @@ class _Lines(HTMLParser):
         self.stack: list[tuple[str, bool, int]] = []  # name, skipped, number of an element that can hold blocks, or -1
         self.open: Counter[str] = Counter()
         self.parts: list[str] = []
-        self.articles: set[int] = set()
+        self.articles: dict[int, str] = {}
         self.tags = self.linked = self.skipped = self.count = 0
 
     def end_line(self) -> None:
@@ -88,7 +87,7 @@ class _Lines(HTMLParser):
         self.count += 1
         self.stack.append((tag, skipped, -1 if inline or tag in _NO_NESTING else self.count))
         if tag in ("article", "main"):
-            self.articles.add(self.count)
+            self.articles[self.count] = tag
         self.open[tag] += 1
         self.skipped += skipped
 
@@ -135,19 +134,21 @@ def main_text(html: str | None) -> str:
     lines = parser.lines
     if not any(text for text, *_ in lines):
         return ""
-    ratios = np.array([max(0, len(text) - linked) / tags for text, tags, linked, _ in lines])
+    # On a scale of logarithms, short paragraphs are nearer to long ones than to menus.
+    ratios = np.log1p([max(0, len(text) - linked) / tags for text, tags, linked, _ in lines])
     smooth = np.convolve(np.pad(ratios, 2, mode="edge"), SMOOTHING, mode="valid")
     content = (smooth >= _threshold(smooth)) & (ratios > 0)
-    weight: Counter[int] = Counter()
+    wanted: Counter[int] = Counter()
     held: Counter[int] = Counter()
+    total = 0
     for (text, _, _, around), chosen in zip(lines, content):
-        for element in around:
-            held[element] += bool(text)
-            weight[element] += len(text) * bool(chosen)
-    least = ARTICLE_SHARE * sum(len(text) for (text, *_), chosen in zip(lines, content) if chosen)
+        held.update(around)
+        if chosen or any(parser.articles.get(e) == "article" for e in around):
+            wanted.update(around)
+            total += 1
     # Elements are numbered as they open, so the highest number is the innermost.  Marked-up
     # articles go first; another element with a single block is no more than that block's box.
-    article = max(((e in parser.articles, held[e] > 1, e) for e, chars in weight.items() if chars >= least), default=(0, 0, None))[2]
+    article = max(((e in parser.articles, held[e] > 1, e) for e, n in wanted.items() if n == total), default=(0, 0, None))[2]
     return "\n\n".join(text for text, _, _, around in lines if text and (article is None or article in around))
 
 

@@ -21,6 +21,10 @@ PAGES = {
     "one block": ("<p>Short.</p>", ["Short."]),
     "no markup": ("just text", ["just text"]),
     "cut off": ("<article><p>" + LONG + "<p>Then <a hre", [LONG, "Then"]),
+    "split over boxes": ("<body><div id=menu><a href=1>One</a></div><div><div><p>" + LONG * 3 + "<p>" + LONG * 3 + "</div><div><p>" + LONG
+                         + "</div></div><footer>End</footer>", [LONG * 3, LONG * 3, LONG]),
+    "two articles": ("<main><article><h1>A</h1><p>" + LONG * 9 + "</article><article><h1>B</h1><p>" + LONG + "</article></main>",
+                     ["A", LONG * 9, "B", LONG]),
     "menu only": ("<nav>Home</nav>", []),
 }
 
