@@ -44,6 +44,7 @@ class Vocabulary:
         self.bytes = {int(p[3:5], 16): i for i, p in enumerate(pieces) if self.library.is_byte(i)}
         self.names = [str(i) for i in range(size)]
         self.units: dict[str, tuple[int, ...]] = {}
+        self.wrong: set[str] = set()  # remembered units that the library encodes differently
         if any(SPACE in p.lstrip(SPACE) for p in self.ids):
             raise ValueError("the vocabulary has pieces with a space inside; texts can't be cut at spaces")
 
@@ -101,31 +102,30 @@ class Vocabulary:
                 offer(before[left], left)
         return [s for s in symbols if s is not None]
 
-    def learn(self, units: set[str]) -> set[str]:
-        """Encode units not seen before; returns those where the library disagrees."""
+    def learn(self, units: set[str]) -> None:
+        """Encode units not seen before, and note those where the library disagrees."""
         if len(self.units) + len(units) > REMEMBERED_UNITS:
             self.units.clear()
+            self.wrong.clear()
         new = [u for u in units if u not in self.units]
         # The library puts one space in front of a text, so a unit is handed over without its first.
         expected = self.library.encode([u[1:] if len(u) > 1 else "" for u in new], num_threads=1)
-        wrong = set()
         for unit, theirs in zip(new, expected):
             ours = self.merge(unit)
             self.units[unit] = ours
             if len(unit) > 1 and list(ours) != theirs:
-                wrong.add(unit)
-        return wrong
+                self.wrong.add(unit)
 
     def encode(self, texts: list[str]) -> list[tuple[list[int], str, bool]]:
         """Ids, decoded text and whether the library agrees, for each text."""
         cut = [_UNIT.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        wrong = self.learn({u for units in cut for u in units})
+        self.learn({u for units in cut for u in units})
         known = self.units
         ids = [[i for u in units for i in known[u]] for units in cut]
         decoded = self.library.decode(ids) if ids else []
         out = []
         for text, units, own, back in zip(texts, cut, ids, decoded):
-            agrees = back == text.replace(SPACE, " ") and not (wrong and wrong.intersection(units))
+            agrees = back == text.replace(SPACE, " ") and self.wrong.isdisjoint(units)
             if not agrees:
                 theirs = self.library.encode(text)
                 agrees, own, back = theirs == own, theirs, self.library.decode(theirs)

@@ -215,3 +215,11 @@ def test_a_full_memory_of_units_changes_nothing(monkeypatch):
     monkeypatch.setattr(pieces, "REMEMBERED_UNITS", 3)
     for text in ("one two three four", "two five six", "one two"):
         assert vocabulary.encode([text])[0][0] == vocabulary.library.encode(text)
+
+
+def test_units_that_the_library_encodes_differently_stay_noted(monkeypatch):
+    with open(pieces.default_model(), "rb") as f:
+        vocabulary = pieces.Vocabulary(f.read())
+    monkeypatch.setattr(vocabulary, "merge", lambda unit: tuple(vocabulary.ids[c] for c in unit))
+    want = vocabulary.library.encode("two")
+    assert [vocabulary.encode(["two"]) for _ in range(2)] == [[(want, "two", False)]] * 2
