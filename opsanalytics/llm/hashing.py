@@ -53,8 +53,8 @@ class Spans:
         return mix((self._sums[length:] - self._sums[:last]) * self._inverse[:last]) if last > 0 else np.empty(0, np.uint64)
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(first row, bytes, offsets)`` for parts of a string column of about ``SLICE_BYTES``.
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(first row, bytes, offsets)`` for parts of a string column of about ``size`` bytes.
 
     NULL counts as empty.  A text is never split, so one longer than that comes alone.
     """
@@ -63,6 +63,6 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
