@@ -127,8 +127,12 @@ def _hash_windows(length: int, buckets: int) -> Callable:
             sent[order[fresh]] = True
             bucket = (hashes % np.uint64(buckets)).astype(np.int32)
             aside = buckets + int(keys[0]) % buckets
-            for b, chosen in [(aside, settled), *((b, sent & (bucket == b)) for b in range(buckets))]:
-                own = np.flatnonzero(chosen)
+            chosen = np.concatenate([np.flatnonzero(settled), np.flatnonzero(sent)])
+            to = np.concatenate([np.full(int(settled.sum()), aside), bucket[sent]])
+            order = np.argsort(to, kind="stable")
+            chosen, to = chosen[order], to[order]
+            first = np.flatnonzero(np.append(True, to[1:] != to[:-1])[:len(to)])
+            for b, own in zip(to[first].tolist(), np.split(chosen, first[1:])):
                 by, starts = _places(row[own], place[own])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([b], pa.int32()), pa.array([hashes[own].tobytes() if b < buckets else b""], pa.binary()),
@@ -261,9 +265,12 @@ def remove_repeats(df: DataFrame, text: str = "text", length: int = WINDOW_BYTES
 
 
 def digest_repeats(df: DataFrame, text: str = "text", length: int = WINDOW_BYTES) -> DataFrame:
-    """Per row: bytes, removed bytes, removed runs, and the SHA-256 of what ``remove_repeats`` leaves."""
-    return _map_repeats(df, text, length, "n_bytes long, n_removed long, n_spans long, kept_sha256 string",
-                        lambda left, size, removed, runs: (size, removed, runs, hashlib.sha256(left).hexdigest()))
+    """What ``remove_repeats`` leaves of each text, after its bytes, removed bytes, removed runs and SHA-256.
+
+    The digest is that of the remaining bytes, before half a character at a cut goes too.
+    """
+    return _map_repeats(df, text, length, f"n_bytes long, n_removed long, n_spans long, kept_sha256 string, {text} string",
+                        lambda left, size, removed, runs: (size, removed, runs, hashlib.sha256(left).hexdigest(), left.decode("utf-8", "ignore")))
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
