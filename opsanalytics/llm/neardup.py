@@ -16,12 +16,14 @@ Linked documents form a class.  Equal texts are handled as one, however many the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from opsanalytics.llm.filters import split_by_keys
 from opsanalytics.llm.hashing import Spans, mix, text_slices
 from opsanalytics.session import ensure_checkpoint_dir
 
@@ -30,6 +32,7 @@ SIMILARITY = 0.8
 BANDS, BAND_SIZE = 30, 5   # misses a pair of similarity 0.8 about once in 150,000
 VERIFIED_ROWS = 500        # pairs whose texts are compared at once
 CHAIN_ROWS = 1024          # neighbours are found within parts of a bucket of about this size
+STORED_ROWS = 200_000      # pairs of nodes in a partition
 COUNTED_TEXTS = 20_000     # about so many texts tell which shingles are common
 COMMON_SHINGLES = 500_000  # so many of those are told apart by how common they are
 
@@ -90,14 +93,17 @@ def signatures(row: np.ndarray, hashes: np.ndarray, rows: int) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``(node, buckets)`` of every text with a word; the same text in a batch is signed once."""
+    """``(node, size, buckets)`` of every text with a word; the same text in a batch is signed once.
+
+    ``size`` is the number of the text's different shingles.
+    """
     for batch in batches:
         nodes = batch["node"].to_numpy()
         fresh = np.sort(np.unique(nodes, return_index=True)[1])
         nodes, texts = nodes[fresh], batch["text"].take(pa.array(fresh))
         for first, data, offsets in text_slices(texts):
             row, hashes = shingle_sets(data, offsets)
-            used, row = np.unique(row, return_inverse=True)
+            used, row, size = np.unique(row, return_inverse=True, return_counts=True)
             bands = signatures(row, hashes, len(used)).reshape(len(used), BANDS, BAND_SIZE)
             bucket = np.zeros((len(used), BANDS), np.uint64)
             for i in range(BAND_SIZE):
@@ -105,7 +111,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bucket = mix(bucket + np.arange(BANDS, dtype=np.uint64), 50).view(np.int64)
             offsets = pa.array(np.arange(0, bucket.size + 1, BANDS, dtype=np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes[first + used]), pa.ListArray.from_arrays(offsets, pa.array(bucket.ravel()))], names=["node", "buckets"])
+                [pa.array(nodes[first + used]), pa.array(size), pa.ListArray.from_arrays(offsets, pa.array(bucket.ravel()))],
+                names=["node", "size", "buckets"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,14 +190,27 @@ def _pairs_across_classes(texts: DataFrame) -> DataFrame:
               .groupBy("shingle").agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.max("early").alias("any"), F.count(F.lit(1)).alias("classes"))
               .where("classes > 1 and any").select("shingle", "main"))
     rare = rare.join(shared, "shingle").withColumn("in_main", F.expr("class = main")).drop("main")
-    small = rare.where("early").withColumn("in_main", F.explode(F.expr("if(in_main, array(false), array(false, true))")))
+    # A similar text is at most a step longer, so a common shingle is compared in parts of near lengths.
+    rare = rare.withColumn("step", F.floor(F.log("size") / -math.log(SIMILARITY)))
+    small = (rare.where("early").withColumn("in_main", F.explode(F.expr("if(in_main, array(false), array(false, true))")))
+             .withColumn("step", F.explode(F.array("step", F.col("step") + 1))))
     least = F.ceil(_least_shared(F.col("x.size") + F.col("y.size")))
-    return (small.alias("x").join(rare.alias("y"), ["shingle", "in_main"])
+    return (small.alias("x").join(rare.alias("y"), ["shingle", "in_main", "step"])
             .where("x.class != y.class and (x.size < y.size or x.size = y.size and x.node < y.node)")
             .where((F.col("x.size") - F.col("x.place") >= least) & (F.col("y.size") - F.col("y.place") >= least))
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` of a few numbers, computed once and kept in partitions of a useful size.
+
+    Small results would otherwise stay spread over all shuffle partitions, and each later
+    shuffle would write a file for every one of them.
+    """
+    stored = rows.checkpoint()
+    return stored.coalesce(stored.count() // STORED_ROWS + 1)
+
+
 def connected_classes(links: DataFrame) -> DataFrame:
     """``(node, class)``: the smallest node that each node of ``links`` (``a``, ``b``) can reach.
 
@@ -199,68 +219,85 @@ def connected_classes(links: DataFrame) -> DataFrame:
     """
     def pull(edges: DataFrame) -> DataFrame:
         """Edges (node, other) with the smallest of each node and its others, cut loose by a checkpoint."""
-        least = edges.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("low")).checkpoint()
+        least = _stored(edges.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("low")))
         return edges.join(least, "node")
 
     state = None
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct().checkpoint()
+    edges = _stored(links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct())
     while True:
         both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
         edges = pull(both).where("other > node").select(F.col("other").alias("node"), F.col("low").alias("other")).distinct()
         pulled = pull(edges)
-        edges = (pulled.where("other != low").select(F.col("other").alias("node"), F.col("low").alias("other"))
-                 .unionByName(pulled.select("node", F.col("low").alias("other"))).distinct().checkpoint())
+        edges = _stored(pulled.where("other != low").select(F.col("other").alias("node"), F.col("low").alias("other"))
+                        .unionByName(pulled.select("node", F.col("low").alias("other"))).distinct())
         seen = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first())
         if seen == state:
             return edges.select("node", F.col("other").alias("class"))
         state = seen
 
 
-def _classify(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``docs`` with ``__class``, which names a document's class, and ``__first``, the class's smallest key."""
+def _classes(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``(node, class, first)`` for every text that has near-duplicates or copies; ``first`` is the class's smallest key."""
     ensure_checkpoint_dir(docs.sparkSession)
     clean = F.coalesce(F.col(text), F.lit(""))
     keyed = docs.select(F.col(key).alias("key"), clean.alias("text"), F.xxhash64(clean).alias("node"))
-    nodes = keyed.groupBy("node").agg(F.min("key").alias("first")).checkpoint()
-
-    signed = keyed.select("node", "text").mapInArrow(_sign, "node long, buckets array<long>")
-    members = signed.select("node", F.explode("buckets").alias("bucket")).checkpoint()
-    buckets = (members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("n"))
-               .where("low != high").select("bucket", "low", "n").checkpoint())
-    met = members.join(buckets, "bucket").distinct().checkpoint()
+    nodes = keyed.groupBy("node").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies")).checkpoint()
+
+    signed = keyed.select("node", "text").mapInArrow(_sign, "node long, size long, buckets array<long>").checkpoint()
+    members = signed.select("node", "size", F.explode("buckets").alias("bucket"))
+    low = F.min(F.struct("node", "size")).alias("low")
+    buckets = _stored(members.groupBy("bucket").agg(low, F.max("node").alias("high"), F.count(F.lit(1)).alias("n"))
+                      .where("low.node != high").select("bucket", "low", "n"))
+    met = _stored(members.join(buckets, "bucket").distinct())
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / CHAIN_ROWS))
-    beside = F.lag("node").over(Window.partitionBy("bucket", part).orderBy("node"))
-    pairs = (met.select("node", "low", beside.alias("beside")).select(F.col("node").alias("b"), F.explode(F.array("low", "beside")).alias("a"))
-             .where("a != b").select("a", "b").distinct().checkpoint())
+    beside = F.lag(F.struct("node", "size")).over(Window.partitionBy("bucket", part).orderBy("node"))
+    # Sets whose sizes are too far apart can't be similar enough, whatever they hold.
+    near = F.least("size", "other.size") >= SIMILARITY * F.greatest("size", "other.size") - 1e-6
+    pairs = _stored(met.select("node", "size", "low", beside.alias("beside"))
+                    .select("node", "size", F.explode(F.array("low", "beside")).alias("other")).where((F.col("node") != F.col("other.node")) & near)
+                    .select(F.col("other.node").alias("a"), F.col("node").alias("b")).distinct())
 
     def texts_of(wanted: DataFrame) -> DataFrame:
-        """``(node, text)``; one document of each text brings it."""
+        """``(node, text)`` of the wanted nodes and a few others; only the first document of each text brings it."""
         wanted = wanted.join(nodes, "node")
-        return keyed.alias("k").join(wanted.alias("w"), F.expr("k.node = w.node and k.key <=> w.first"), "left_semi").select("node", "text")
+        brought, _ = split_by_keys(keyed, F.xxhash64("node", "key"), wanted, F.xxhash64("node", "first"))
+        return brought.select("node", "text").dropDuplicates(["node"]).checkpoint()
 
-    def links_among(pairs: DataFrame) -> DataFrame:
-        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    def links_among(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         side = lambda x: texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}"))
         both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
-        return both.mapInArrow(_verify, "a long, b long").distinct().checkpoint()
+        return _stored(both.mapInArrow(_verify, "a long, b long").distinct())
 
-    links = links_among(pairs)
+    links = links_among(pairs, texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
     classes = connected_classes(links)
 
     # In a bucket of several classes, texts that were not compared may still be similar.
     placed = met.where("n > 2").join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
     split = placed.groupBy("bucket").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most")
-    apart = placed.join(split, "bucket", "left_semi").select("node", "class").distinct().checkpoint()
+    apart = _stored(placed.join(split, "bucket", "left_semi").select("node", "class").distinct())
     if not apart.isEmpty():
-        texts = texts_of(apart.select("node")).dropDuplicates(["node"]).join(apart, "node").checkpoint()
-        more = links_among(_pairs_across_classes(texts).join(pairs, ["a", "b"], "left_anti").checkpoint())
+        texts = texts_of(apart.select("node"))
+        across = _pairs_across_classes(texts.join(apart, "node"))
+        more = links_among(_stored(across.join(pairs, ["a", "b"], "left_anti")), texts)
         if not more.isEmpty():
             classes = connected_classes(links.unionByName(more))
 
     grouped = nodes.join(classes, "node", "left").withColumn("class", F.coalesce("class", "node"))
-    firsts = grouped.groupBy("class").agg(F.min("first").alias("__first"))
-    by_node = grouped.join(firsts, "class").select(F.col("node").alias("__node"), F.col("class").alias("__class"), "__first").checkpoint()
-    return docs.withColumn("__node", F.xxhash64(clean)).join(by_node, "__node").drop("__node")
+    firsts = grouped.groupBy("class").agg(F.min("first").alias("first"), F.sum("copies").alias("size")).where("size > 1")
+    return grouped.select("node", "class").join(firsts.select("class", "first"), "class").checkpoint()
+
+
+def _classify(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that may have near-duplicates, with ``__class`` and ``__first``, its smallest key, and rows that have none.
+
+    Only the former are shuffled.
+    """
+    classes = _classes(docs, key, text).select(F.col("node").alias("__node"), F.col("class").alias("__class"), F.col("first").alias("__first"))
+    node = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+    grouped, alone = split_by_keys(docs, node, classes, F.col("__node"))
+    grouped = grouped.withColumn("__own", node).join(classes, F.col("__own") == F.col("__node"), "left")
+    first = F.when(F.col("__node").isNull(), F.col(key)).otherwise(F.col("__first"))
+    return grouped.withColumns({"__first": first, "__class": F.coalesce("__class", "__own")}).drop("__node", "__own"), alone
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -269,17 +306,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Texts are near-duplicates if their sets of five-word shingles have a Jaccard similarity of
     0.8 or more, directly or through others.  Texts without a word, NULL among them, are alike
     only if they are equal; NULL counts as empty.  Rows without a key get a class only from others.
+    An empty table stays empty.
     """
     kept = [c for c in docs.columns if c != "class_id"]
-    return _classify(docs.select(*kept), key, text).select(*kept, F.col("__first").alias("class_id"))
+    grouped, alone = _classify(docs.select(*kept), key, text)
+    return grouped.select(*kept, F.col("__first").alias("class_id")).unionByName(alone.select(*kept, F.col(key).alias("class_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of ``docs`` for each class of near-duplicates: that with the smallest ``key``."""
-    left = _classify(docs, key, text).where(F.col(key).eqNullSafe(F.col("__first")))
-    # Only rows that share a key can still be several; texts are shuffled only if there are any.
-    again = left.groupBy("__class").count().where("count > 1")
-    return (left if again.isEmpty() else left.dropDuplicates(["__class"])).select(*docs.columns)
+    grouped, alone = _classify(docs, key, text)
+    # Rows that share a key can still be several.
+    left = grouped.where(F.col(key).eqNullSafe(F.col("__first"))).dropDuplicates(["__class"])
+    return left.select(*docs.columns).unionByName(alone)
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

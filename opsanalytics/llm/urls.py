@@ -2,7 +2,7 @@
 
 Rules come first: the longest rule whose host and path fit decides.  Every other
 address is blocked if its canonical form is listed.  The list may be far larger than
-memory, so a blocked Bloom filter of fixed size is built from it and broadcast;
+memory, so a blocked Bloom filter of limited size is built from it and broadcast;
 addresses it lets through are confirmed by an exact join, which removes the
 filter's false positives.
 """
@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from opsanalytics.llm.filters import split_by_keys
+
 # (verdict, host, path prefix)
 RULES = (
     ("block", "net", "/"),
@@ -19,9 +21,6 @@ RULES = (
     ("allow", "org", "/fr/"),
 )
 
-FILTER_BLOCKS = 1 << 17  # 64-bit blocks: 2 MB as rows, whatever the length of the list
-FILTER_BITS = 5          # bits set per address, all in one block
-
 # Query parameters that only track where a visitor came from.
 TRACKING = r"^(utm_[a-z]+|gclid|fbclid|ref)="
 
@@ -66,24 +65,6 @@ def match_rule(host: Column, path: Column, rules=RULES) -> Column:
     return verdict
 
 
-def _block(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_BLOCKS)).cast("int")
-
-
-def _bits(key: Column) -> Column:
-    """The address's bits within its block; each takes six bits of a second hash."""
-    word = F.lit(0).cast("long")
-    for i in range(FILTER_BITS):
-        at = F.shiftright(F.xxhash64(key, F.lit("bits")), 6 * i).bitwiseAND(F.lit(63)).cast("int")
-        word = word.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), at))
-    return word
-
-
-def bloom_filter(listed: DataFrame, key: str) -> DataFrame:
-    """``(block, word)``: at most ``FILTER_BLOCKS`` rows, built with partial sums per task."""
-    return listed.groupBy(_block(F.col(key)).alias("block")).agg(F.bit_or(_bits(F.col(key))).alias("word"))
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url", rules=RULES) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``).
 
@@ -95,14 +76,10 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url: str = "url", rules=RULE
     judged = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url)),
                                 "__key": canonical_url(F.col(url))})
     judged = judged.withColumn("__rule", match_rule(F.col("host"), F.col("path"), rules))
-    judged = judged.withColumns({"rule": F.col("__rule.rule"), "verdict": F.col("__rule.verdict"),
-                                 "__block": _block(F.col("__key"))})
-    words = bloom_filter(entries, "__listed").select(F.col("block").alias("__b"), F.col("word").alias("__word"))
-    tested = judged.join(F.broadcast(words), F.col("__block") == F.col("__b"), "left")
-    possible = F.coalesce(F.col("verdict").isNull() & (F.col("__word").bitwiseAND(_bits(F.col("__key"))) == _bits(F.col("__key"))),
-                          F.lit(False))
+    judged = judged.withColumns({"rule": F.col("__rule.rule"), "verdict": F.col("__rule.verdict")})
+    # An address that a rule has judged isn't looked up.
+    possible, clear = split_by_keys(judged, F.when(F.col("verdict").isNull(), F.col("__key")), entries, F.col("__listed"))
     out = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")] + ["host", "path", "rule"]
-    clear = tested.where(~possible).select(*out, F.coalesce("verdict", F.lit("allow")).alias("verdict"))
-    hits = (tested.where(possible).join(entries.distinct(), F.col("__key") == F.col("__listed"), "left")
+    hits = (possible.join(entries.distinct(), F.col("__key") == F.col("__listed"), "left")
             .select(*out, F.when(F.col("__listed").isNotNull(), "block").otherwise("allow").alias("verdict")))
-    return clear.unionByName(hits)
+    return clear.select(*out, F.coalesce("verdict", F.lit("allow")).alias("verdict")).unionByName(hits)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from opsanalytics.llm import articles, chats, neighbors, urls
+from opsanalytics.llm import articles, chats, filters, neighbors, urls
 
 LONG = "A sentence of the article that is long enough to be taken for its text, with a few commas, and more. "
 
@@ -57,7 +57,7 @@ def test_addresses_are_judged_by_rules_then_by_the_list(spark):
 
 
 def test_a_full_filter_still_gives_exact_verdicts(spark, monkeypatch):
-    monkeypatch.setattr(urls, "FILTER_BLOCKS", 2)
+    monkeypatch.setattr(filters, "MOST_BLOCKS", 2)
     pages = spark.range(400).select(F.concat(F.lit("http://h.io/"), "id").alias("url"), "id")
     listed = pages.where("id % 3 = 0").select("url")
     found = urls.judge_urls(pages, listed).collect()
