@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, functions as F
 from opsanalytics.operators.relational import append_by_name
 
 KEY = ["month", "material", "plant"]
+SALES_KEY = ["sku", "label", "country", "month", "channel"]
 
 
 def stack_forecasts(versions: Mapping[str, DataFrame]) -> DataFrame:
@@ -18,29 +19,45 @@ def stack_forecasts(versions: Mapping[str, DataFrame]) -> DataFrame:
                       F.col("revenue").cast("decimal(28,2)"))
 
 
+def compare_versions(actuals: DataFrame, forecasts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Actual and forecast quantity and revenue of each ``version`` and ``key``, with variances.
+
+    Both sides have ``version``, the key, ``qty`` and ``revenue``.  A missing side and NULL revenue
+    count as 0.  Variance is actual minus forecast.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("version", *key).agg(F.sum("qty").alias(f"{name}_qty"), F.sum("revenue").alias(f"{name}_revenue"))
+
+    joined = side(actuals, "actual").join(side(forecasts, "forecast"), ["version", *key], "full")
+    out = []
+    for measure, kind in (("qty", "bigint"), ("revenue", "decimal(28,2)")):
+        actual, forecast = (F.coalesce(F.col(f"{s}_{measure}"), F.lit(0)).cast(kind) for s in ("actual", "forecast"))
+        out += [actual.alias(f"actual_{measure}"), forecast.alias(f"forecast_{measure}"), (actual - forecast).cast(kind).alias(f"{measure}_variance")]
+    return joined.select("version", *key, *out)
+
+
 def forecast_vs_actual(actuals: DataFrame, forecasts: DataFrame, products: DataFrame,
                        versions: Sequence[str]) -> DataFrame:
-    """Actual and forecast quantity and revenue per version, month, material and plant.
+    """Each version's forecasts against all actuals per month, material and plant, with product attributes."""
+    every = actuals.select(*KEY, "qty", F.col("amount").alias("revenue"), F.explode(F.array(*[F.lit(v) for v in versions])).alias("version"))
+    compared = compare_versions(every, forecasts.where(F.col("version").isin(list(versions))), KEY)
+    return (compared.join(products.select("material", "description", "material_group"), "material", "left")
+            .select(*compared.columns, "description", "material_group"))
+
+
+def track_forecasts(actuals: DataFrame, forecasts: DataFrame, products: DataFrame) -> DataFrame:
+    """Each version's forecasts against sales per product, label, country, month and channel.
 
-    Each version is compared over the union of its own keys and the actual
-    keys; a missing side counts as 0.  Variance is actual minus forecast.
-    Actuals are repeated once per version with a generated version column,
-    an equi-join on the version key rather than a cartesian product.
+    Labels, countries and channels compare without outer spaces and in upper case.  A version is
+    compared over the months for which it forecasts anything.
     """
-    act = (actuals.groupBy(*KEY).agg(F.sum("qty").alias("actual_qty"), F.sum("amount").alias("actual_revenue"))
-           .withColumn("version", F.explode(F.array(*[F.lit(v) for v in versions]))))
-    fc = (forecasts.where(F.col("version").isin(list(versions))).groupBy("version", *KEY)
-          .agg(F.sum("qty").alias("forecast_qty"), F.sum("revenue").alias("forecast_revenue")))
-    joined = act.join(fc, ["version", *KEY], "full")
-    zero_q, zero_m = F.lit(0).cast("bigint"), F.lit(0).cast("decimal(28,2)")
-    aq = F.coalesce(F.col("actual_qty"), zero_q).cast("bigint")
-    fq = F.coalesce(F.col("forecast_qty"), zero_q).cast("bigint")
-    ar = F.coalesce(F.col("actual_revenue"), zero_m).cast("decimal(28,2)")
-    fr = F.coalesce(F.col("forecast_revenue"), zero_m).cast("decimal(28,2)")
-    attrs = products.select("material", "description", "material_group")
-    return (joined.select("version", *KEY, aq.alias("actual_qty"), fq.alias("forecast_qty"),
-                          (aq - fq).cast("bigint").alias("qty_variance"), ar.alias("actual_revenue"),
-                          fr.alias("forecast_revenue"), (ar - fr).cast("decimal(28,2)").alias("revenue_variance"))
-            .join(attrs, "material", "left")
-            .select("version", *KEY, "actual_qty", "forecast_qty", "qty_variance", "actual_revenue",
-                    "forecast_revenue", "revenue_variance", "description", "material_group"))
+    def aligned(df: DataFrame) -> DataFrame:
+        texts = {c: F.upper(F.trim(c)) for c in ("label", "country", "channel")}
+        return df.withColumns({**texts, "month": F.trunc("month", "month")})
+
+    forecasts, actuals = aligned(forecasts), aligned(actuals)
+    covered = forecasts.select("version", "month").distinct()
+    compared = compare_versions(actuals.join(covered, "month"), forecasts, SALES_KEY)
+    attributes = products.select("sku", "country", "channel", "product_name", "category", "sales_team")
+    return (compared.join(attributes, ["sku", "country", "channel"], "left")
+            .select(*compared.columns, "product_name", "category", "sales_team"))

@@ -367,7 +367,8 @@ def fill_rate_extracts(stock: DataFrame, open_orders: DataFrame, outbound: DataF
 
 # ---------------------------------------------------------------------- jobs
 
-def _movement_inputs(t: Tables):
+def movement_inputs(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Opening stock, and everything that comes in and goes out, from the standard tables."""
     inbound = inbound_supply(t.purchase_lines, t.transit_orders, t.stock_transfers)
     outbound = outbound_supply(t.outbound_moves, t.stock_transfers)
     return opening_stock(t.plant_stock), inbound, outbound
@@ -384,7 +385,7 @@ def date_dimension_job(spark: SparkSession, base: str) -> DataFrame:
 
 def closing_inventory_job(spark: SparkSession, base: str) -> DataFrame:
     """Write the two-year closing-inventory table partitioned by month and return it."""
-    opening, inbound, outbound = _movement_inputs(Tables(spark, base))
+    opening, inbound, outbound = movement_inputs(Tables(spark, base))
     result = closing_inventory(opening, stock_movements(inbound, outbound))
     path = run_folder(spark, "closing_inventory")
     stored = write_table(result.withColumn("month", F.trunc("date_key", "month")), path, ["month"])
@@ -393,23 +394,23 @@ def closing_inventory_job(spark: SparkSession, base: str) -> DataFrame:
 
 def closing_inventory_plan(spark: SparkSession, base: str) -> DataFrame:
     """The closing-inventory result as a lazy plan, without writing it."""
-    opening, inbound, outbound = _movement_inputs(Tables(spark, base))
+    opening, inbound, outbound = movement_inputs(Tables(spark, base))
     return closing_inventory(opening, stock_movements(inbound, outbound))
 
 
 def stock_as_of_job(spark: SparkSession, base: str) -> DataFrame:
-    opening, inbound, outbound = _movement_inputs(Tables(spark, base))
+    opening, inbound, outbound = movement_inputs(Tables(spark, base))
     return stock_as_of(opening, stock_movements(inbound, outbound), dt.date(2023, 6, 30))
 
 
 def free_quantity_job(spark: SparkSession, base: str) -> DataFrame:
-    opening, inbound, outbound = _movement_inputs(Tables(spark, base))
+    opening, inbound, outbound = movement_inputs(Tables(spark, base))
     return free_quantity(opening, stock_movements(inbound, outbound))
 
 
 def movement_details_job(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    _, inbound, outbound = _movement_inputs(t)
+    _, inbound, outbound = movement_inputs(t)
     return movement_details(t.plant_stock, inbound, outbound, dt.date(2023, 1, 1), dt.date(2023, 3, 31))
 
 

@@ -104,3 +104,21 @@ GROUP BY c.customer, m.name, c.material, c.plant"""
 FILL_RATE_STOCK = """SELECT material, plant, unrestricted, value_unrestricted AS val_unrestricted,
        transit_and_transfer AS trans, value_in_transit AS val_trans
 FROM plant_stock WHERE storage_location = '1100'"""
+
+RESTATED_MONTH_ENDS = f"""WITH {MOVEMENT_CTES},
+months AS (SELECT unnest(generate_series(DATE '2022-01-01', DATE '2023-12-01', INTERVAL 1 MONTH))::DATE AS month),
+late AS (
+  SELECT m.month, s.material, s.plant, sum(s.qty) AS late_qty
+  FROM months m
+  JOIN (SELECT DISTINCT document, item, material, plant, posting_date, qty, status, loaded_at FROM outbound_moves) s
+    ON s.posting_date < m.month + INTERVAL 1 MONTH AND s.loaded_at >= m.month + INTERVAL 1 MONTH
+  WHERE {not_cancelled()} GROUP BY ALL HAVING sum(s.qty) <> 0),
+moved AS (
+  SELECT l.month, l.material, l.plant, sum(mv.qty_in - mv.qty_out) AS net
+  FROM late l JOIN mv ON mv.material = l.material AND mv.plant = l.plant AND mv.date < l.month + INTERVAL 1 MONTH
+  GROUP BY ALL),
+balance AS (
+  SELECT l.*, coalesce(o.opening, 0) + coalesce(m.net, 0) AS qty
+  FROM late l LEFT JOIN opening o USING (material, plant) LEFT JOIN moved m USING (month, material, plant))
+SELECT month, material, plant, CAST(qty + late_qty AS BIGINT) AS reported_qty, CAST(qty AS BIGINT) AS restated_qty,
+       CAST(-late_qty AS BIGINT) AS change_qty FROM balance"""

@@ -38,4 +38,5 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # An empty partitioned table has no files to take a schema from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,14 +1,12 @@
 """Goods issues as a stream: daily shipped totals and running free stock.
 
-Goods-issue rows arrive in load order, up to 90 days after posting, and some
-arrive twice.  Copies of a line share document, item and load time, so a
-deduplication keyed on (document, item) within a watermark on ``loaded_at``
-counts each line once while keeping its state bounded.
-
-Aggregates run in update mode.  Each micro-batch writes the new totals of
-the keys it changed into a folder named by its batch id; a replayed batch
-finds its folder committed and skips it, so a restart never double counts.
-Readers take, per key, the row of the highest batch.
+Goods-issue rows arrive in load order, up to 90 days after posting, and some arrive twice.
+Copies of a line share document, item and load time, so each line counts once if its key is
+remembered for as long as its copies may take.  A watermark on ``loaded_at`` then lets the stream
+forget it, and its state stays bounded however long it runs.
+
+Each micro-batch stores what it adds to the totals, once (see ``batches``), so a restart neither
+loses nor repeats anything.  Readers add the parts up.
 """
 
 from __future__ import annotations
@@ -16,7 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from opsanalytics.plans.inventory import not_cancelled
-from opsanalytics.session import path_exists
+from opsanalytics.streaming.batches import BatchTable
+
+COPIES_WITHIN = "90 days"  # of load time, after which a line's key is forgotten
+DAILY_SCHEMA = "posting_date date, plant string, qty long, lines long"
+SHIPPED_SCHEMA = "material long, plant string, qty long, lines long"
 
 OUTBOUND_SCHEMA = T.StructType([
     T.StructField("document", T.LongType()), T.StructField("item", T.LongType()),
@@ -27,30 +29,25 @@ OUTBOUND_SCHEMA = T.StructType([
 ])
 
 
-def counted_issues(stream: DataFrame) -> DataFrame:
+def counted_issues(stream: DataFrame, copies_within: str = COPIES_WITHIN) -> DataFrame:
     """Stream of goods issues once per (document, item), cancelled lines removed.
 
-    Issues may arrive in any order, however late, so every key is remembered.  For long-running
-    streams, set the session's state store to RocksDB, which keeps keys on executors' disks.
+    Issues may come out of load order by up to ``copies_within``, and copies may follow each
+    other at that distance; rows that are later still are dropped as unknown copies.
     """
-    return stream.where(not_cancelled()).dropDuplicates(["document", "item"])
-
+    timed = stream.where(not_cancelled()).withColumn("loaded", F.col("loaded_at").cast("timestamp"))
+    return timed.withWatermark("loaded", copies_within).dropDuplicatesWithinWatermark(["document", "item"]).drop("loaded")
 
-def _snapshot_writer(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{target.rstrip('/')}/batch_id={batch_id}"
-        if path_exists(batch.sparkSession, f"{folder}/_SUCCESS"):
-            return  # committed before a restart; the replay adds nothing
-        batch.write.mode("overwrite").parquet(folder)
-    return write
 
+def _add_up(stream: DataFrame, keys: list[str], target: str, checkpoint: str) -> int:
+    """Store what new issues add to quantity and lines per ``keys``; returns the number of micro-batches."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        added = batch.groupBy(*keys).agg(F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("lines"))
+        BatchTable(batch.sparkSession, target).add(added, batch_id)
 
-def _run(updates: DataFrame, target: str, checkpoint: str, max_files_per_trigger: int | None) -> int:
-    query = (updates.writeStream.outputMode("update").foreachBatch(_snapshot_writer(target))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (counted_issues(stream).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
     return len(query.recentProgress)
 
 
@@ -64,36 +61,25 @@ def _source(spark: SparkSession, source_dir: str, max_files_per_trigger: int | N
 def update_daily_totals(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                         max_files_per_trigger: int | None = None) -> int:
     """Fold newly arrived goods-issue files into daily shipped totals per plant."""
-    totals = (counted_issues(_source(spark, source_dir, max_files_per_trigger))
-              .groupBy("posting_date", "plant")
-              .agg(F.sum("qty").alias("qty"), F.count(F.lit(1)).alias("lines")))
-    return _run(totals, target, checkpoint, max_files_per_trigger)
+    return _add_up(_source(spark, source_dir, max_files_per_trigger), ["posting_date", "plant"], target, checkpoint)
 
 
 def update_shipped_by_key(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
                           max_files_per_trigger: int | None = None) -> int:
     """Fold newly arrived goods-issue files into shipped quantity per material and plant."""
-    totals = (counted_issues(_source(spark, source_dir, max_files_per_trigger))
-              .groupBy("material", "plant").agg(F.sum("qty").alias("shipped")))
-    return _run(totals, target, checkpoint, max_files_per_trigger)
-
-
-def latest_snapshot(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """Per key, the totals written by the highest batch."""
-    snaps = spark.read.parquet(target)
-    values = [c for c in snaps.columns if c not in (*keys, "batch_id")]
-    latest = snaps.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
-    return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+    return _add_up(_source(spark, source_dir, max_files_per_trigger), ["material", "plant"], target, checkpoint)
 
 
 def daily_totals(spark: SparkSession, target: str) -> DataFrame:
-    return latest_snapshot(spark, target, ["posting_date", "plant"]).select(
-        "posting_date", "plant", F.col("qty").cast("bigint"), F.col("lines").cast("bigint"))
+    """Shipped quantity and lines per posting date and plant, so far."""
+    parts = BatchTable(spark, target).read(DAILY_SCHEMA)
+    return parts.groupBy("posting_date", "plant").agg(F.sum("qty").alias("qty"), F.sum("lines").alias("lines"))
 
 
 def free_stock(spark: SparkSession, target: str, static_net: DataFrame) -> DataFrame:
     """Free stock per (material, plant): static net (opening + in - transfers out) less shipped."""
-    shipped = latest_snapshot(spark, target, ["material", "plant"])
+    parts = BatchTable(spark, target).read(SHIPPED_SCHEMA)
+    shipped = parts.groupBy("material", "plant").agg(F.sum("qty").alias("shipped"))
     return (static_net.join(shipped, ["material", "plant"], "full")
             .select(F.col("material").cast("bigint"), "plant",
                     (F.coalesce("net", F.lit(0)) - F.coalesce("shipped", F.lit(0))).cast("bigint").alias("free_qty")))

@@ -1,8 +1,6 @@
 import csv
 import datetime as dt
 
-import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from opsanalytics.plans.inventory import shipped_lines
@@ -39,13 +37,25 @@ def test_ingest_appends_each_file_once(spark, tmp_path):
                    (2, 120, dt.datetime(2024, 3, 4), "po 2023-01-09.csv")]
 
 
-def test_swapped_columns_stop_the_ingestion(spark, tmp_path):
-    (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.csv").write_text("sent,received\n1,2\n")
-    paths = [str(tmp_path / p) for p in ("in", "out", "progress")]
-    with pytest.raises(StreamingQueryException):
-        ingest.ingest_new_files(spark, *paths, schema="received int, sent int", clean=lambda raw: raw)
-    assert not list((tmp_path / "out").glob("part-*"))
+def test_wrong_files_are_set_aside_and_others_load(spark, tmp_path):
+    landing, paths = tmp_path / "in", [str(tmp_path / p) for p in ("in", "out", "progress")]
+    landing.mkdir()
+    # Made up: right files between files with swapped columns, text for a number, a missing value and no header.
+    files = {"a": "received,sent,note\n1,2,x\n,4,\n", "b": "sent,received,note\n1,2,x\n", "c": "Received, Sent ,NOTE\n5,6,\"y, z\"\n",
+             "d": "received,sent,note\n7,eight,x\n7,8,x\n9\n", "e": "1,2,x\n", "f": "received,sent,note\n", "g": "received,sent,note\n10,11,q\n"}
+    for names in ("abc", "def", "g", ""):
+        for name in names:
+            (landing / f"{name}.csv").write_text(files[name])
+        ingest.ingest_new_files(spark, *paths, schema="received int, sent int, note string", max_files_per_trigger=2, clean=lambda rows: rows)
+    rows = {(r.source_file, r.received, r.sent, r.note) for r in ingest.ingested(spark, paths[1]).collect()}
+    assert rows == {("a.csv", 1, 2, "x"), ("a.csv", None, 4, None), ("c.csv", 5, 6, "y, z"), ("g.csv", 10, 11, "q")}
+    assert ingest.ingested(spark, paths[1]).count() == 4
+    outcomes = {r.file[0]: (r.loaded, r.reason, r.data_rows, r.wrong_rows) for r in ingest.file_outcomes(spark, paths[1]).collect()}
+    assert outcomes == {"a": (True, None, 2, 0), "b": (False, "header", 1, 0), "c": (True, None, 1, 0), "d": (False, "rows", 3, 2),
+                        "e": (False, "header", 0, 0), "f": (True, None, 0, 0), "g": (True, None, 1, 0)}
+    aside = sorted((r.file, r.reason, r.row) for r in ingest.rows_set_aside(spark, paths[1]).collect())
+    assert [a[:2] for a in aside] == [("b.csv", "header")] * 2 + [("d.csv", "rows")] * 2 + [("e.csv", "header")]
+    assert "7,eight,x" in [a[2] for a in aside]
 
 
 def test_other_extracts_are_ingested_by_their_own_schema(spark, tmp_path):
@@ -53,8 +63,8 @@ def test_other_extracts_are_ingested_by_their_own_schema(spark, tmp_path):
     (tmp_path / "in" / "a.csv").write_text("order_no,due_date\n7,45002\n")
     paths = [str(tmp_path / p) for p in ("in", "out", "progress")]
     ingest.ingest_new_files(spark, *paths, schema="order_no long, due_date string",
-                            clean=lambda raw: clean_extract(raw, ["due_date"]))
-    assert [tuple(r) for r in spark.read.parquet(paths[1]).collect()] == [(7, dt.datetime(2023, 3, 17))]
+                            clean=lambda raw: clean_extract(raw.drop("source_file"), ["due_date"]))
+    assert [tuple(r) for r in ingest.ingested(spark, paths[1]).collect()] == [(7, dt.datetime(2023, 3, 17))]
 
 
 def issue(doc, item, posting, loaded, qty, status="SHIPPED", material=1, plant="VN49"):
@@ -99,3 +109,19 @@ def test_issues_that_arrive_long_after_later_ones_are_counted(spark, tmp_path):
              .option("checkpointLocation", str(tmp_path / "state")).start())
     query.awaitTermination()
     assert sorted(r.document for r in spark.table("late_issues").collect()) == [0, 1, 2]
+
+
+def test_keys_are_forgotten_once_no_copy_can_follow(spark, tmp_path):
+    start = dt.datetime(2022, 1, 1)
+    for i in range(8):
+        loaded = start + dt.timedelta(days=60 * i)
+        rows = [issue(100 * i + j, 10, start.date(), loaded, 1) for j in range(50)] * 2
+        rows += [issue(100 * (i - 1), 10, start.date(), loaded - dt.timedelta(days=60), 1)] if i else []  # a copy of the file before
+        spark.createDataFrame(rows, outbound.OUTBOUND_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(outbound.OUTBOUND_SCHEMA).option("maxFilesPerTrigger", "1").parquet(str(tmp_path / "in"))
+    query = (outbound.counted_issues(stream).writeStream.format("memory").queryName("bounded_issues").trigger(availableNow=True)
+             .option("checkpointLocation", str(tmp_path / "state")).start())
+    query.awaitTermination()
+    assert spark.table("bounded_issues").count() == 8 * 50
+    remembered = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+    assert max(remembered) <= 5 * 50 and remembered[-1] <= 4 * 50
