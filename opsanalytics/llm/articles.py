@@ -4,7 +4,8 @@ Events of the standard library's parser are gathered into lines, one per block o
 Lines in menus, forms, adverts and the like are marked by their elements.  Every line gets
 its ratio of text to tags; the ratios are smoothed with a Gaussian, and a threshold between
 their two clusters picks content lines.  The smallest element that holds all of those, and all
-marked-up articles, is the article: all its lines are kept but the marked ones.
+marked-up articles, is the article: all its lines are kept but the marked ones.  Where content
+lines lie in marked-up articles, those outside don't count.
 """
 
 from __future__ import annotations
@@ -36,6 +37,20 @@ _HINT = re.compile(
     r"consent|notice|popup|modal|newsletter|subscribe|menu|nav(?:bar|igation)?|breadcrumbs?|sidebar|widget|footer|"
     r"masthead|site-header|page-header|share|sharing|social|related|recommended|toolbar|pagination|login)(?=$|[\s_-])", re.I)
 
+# Within an article such a word only counts in a name made up of these and other such words,
+# so "share-buttons" is left out, but not "notice-of-meeting".
+_BOXES = frozenset(
+    "area bar block bottom box button buttons container content footer form header icons inline inner item items left links list "
+    "main message right section site slot text title top unit wrapper wrap link articles posts post stories page cookie signup".split())
+
+
+def _marks_surroundings(names: str, within: bool) -> bool:
+    """Whether class and id names are those of a part that stands around an article or interrupts it."""
+    if not within:
+        return bool(_HINT.search(names))
+    return any(_HINT.search(name) and all(_HINT.search(part) or part in _BOXES or part.isdigit() for part in re.split("[_-]+", name.lower()) if part)
+               for name in names.split())
+
 
 class _Lines(HTMLParser):
     """Collects ``(text, tags, linked characters, elements around it)`` per block; skipped blocks have no text."""
@@ -80,7 +95,7 @@ class _Lines(HTMLParser):
         names = " ".join(v for k, v in attrs if v and k in ("class", "id"))
         role = next((v for k, v in attrs if k == "role"), None)
         hidden = any(k == "hidden" or (k == "aria-hidden" and v == "true") for k, v in attrs)
-        around = tag not in ("html", "body", "main", "article") and bool(_HINT.search(names))
+        around = tag not in ("html", "body", "main", "article") and _marks_surroundings(names, bool(self.open["article"]))
         page_header = tag == "header" and not self.open["article"] and not self.open["main"]
         skipped = tag in _SKIPPED or page_header or around or hidden or role in _SKIPPED_ROLES or (
             tag == "article" and bool(re.search(r"\bcomments?\b", names)))
@@ -141,9 +156,12 @@ def main_text(html: str | None) -> str:
     wanted: Counter[int] = Counter()
     held: Counter[int] = Counter()
     total = 0
-    for (text, _, _, around), chosen in zip(lines, content):
+    marked = [any(parser.articles.get(e) == "article" for e in around) for *_, around in lines]
+    if (content & marked).any():
+        content = content & marked
+    for (_, _, _, around), chosen, within in zip(lines, content, marked):
         held.update(around)
-        if chosen or any(parser.articles.get(e) == "article" for e in around):
+        if chosen or within:
             wanted.update(around)
             total += 1
     # Elements are numbered as they open, so the highest number is the innermost.  Marked-up

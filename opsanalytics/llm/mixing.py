@@ -55,9 +55,13 @@ def assign_copies(docs: DataFrame, size: str, keys: list[str], source: str = "so
     """Every row with ``source_size``, ``target`` and ``copies``, how often the mix takes it.
 
     ``keys`` seed a document's draw; rows with equal keys share it, and reruns agree.
-    Rows of size 0 (NULL or blank text) draw like any other.  ``docs`` must not have
-    the three new columns.
+    Rows of size 0 (NULL or blank text) draw like any other.  Existing columns with the
+    three new names are replaced.  Targets are found in one task, which suits thousands of
+    sources, not millions.
     """
+    kept = [c for c in docs.columns if c not in ("source_size", "target", "copies")]
+    docs = docs.select(F.struct(*kept).alias("__row"), F.col(size).alias("__size"), F.col(source).alias("__of"), F.struct(*keys).alias("__keys"))
+    size, source, keys = "__size", "__of", ["__keys"]
     per_source = docs.groupBy(F.col(source).alias("source")).agg(
         F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("source_size"))
     targets = source_targets(per_source, weights, max_repeats).withColumn(
@@ -74,7 +78,7 @@ def assign_copies(docs: DataFrame, size: str, keys: list[str], source: str = "so
     seeds = extra.select(F.col("__source").alias("__seeded"), F.array_min(misses)["seed"].alias("seed"))
     chosen = rated.join(seeds, F.col("__source").eqNullSafe(F.col("__seeded")), "left")
     copies = F.floor("rate") + (_draw(F.col("seed"), keys) < fraction).cast("int")
-    return chosen.select(*[F.col(c) for c in docs.columns], "source_size", "target", copies.cast("int").alias("copies"))
+    return chosen.select(*[F.col("__row")[c].alias(c) for c in kept], "source_size", "target", copies.cast("int").alias("copies"))
 
 
 def emit_copies(assigned: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 Every measure is a built-in expression over the document's words and lines, so
 scoring is one projection over the table: nothing is shuffled and no user
 function runs.  A rule names a ratio of two measures and the range it must stay
-in; a document is kept if it passes every rule.
+in; a document is kept if it passes every rule.  Stop words are known for languages in
+Latin letters, so texts that are mostly in other letters aren't judged by theirs.
 
 Words are runs of characters other than space, tab, line feed, vertical tab,
 form feed and carriage return.  NULL text counts as empty, and empty texts fail.
@@ -21,12 +22,17 @@ _SPACE = r"[\x20\x09-\x0D]+"
 _NOT_SPACE = r"[^\x20\x09-\x0D]"
 _SYMBOLS = "#*$%&|<>"
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of English, German, French, Spanish, then Italian, Portuguese, Dutch, Polish and Swedish.
 STOP_WORDS = (
     "a an and are as at be by for from in is it of on or that the this to was with "
     "auf das dem den der des die ein eine im ist mit nicht sich und von zu "
     "au avec ce dans de du elle en est et il la le les par pas pour que qui sur un une "
-    "con del el es las lo los no por se su y"
+    "con del el es las lo los no por se su y "
+    "che di gli non per sono una "
+    "ao com da do e em foi mais na os um uma "
+    "een en het niet op te van voor zijn "
+    "do i jest na nie o od po to w z za "
+    "att av den det en ett för har inte med och om på som till"
 ).split()
 
 # (rule, numerator, denominator, lowest, highest); None leaves a side open.
@@ -38,6 +44,12 @@ RULES = (
     ("duplicate_line_share", "n_dup_lines", "n_lines", None, 0.5),
 )
 
+# Rules that don't hold for some texts: (rule, measure, its share of ``word_chars`` from which the rule is left out).
+EXEMPT = (("stop_word_share", "n_other_letters", 0.5),)
+
+# Letters beyond Latin ones.
+_OTHER_LETTER = r"[\p{L}&&[^\x00-\u024F\u1E00-\u1EFF]]"
+
 
 def _let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
@@ -68,7 +80,7 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
     """Add the measures that rules may use, as whole numbers.
 
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols``,
-    ``n_exclamations``, ``n_stop_words``, ``n_lines`` (lines with a word),
+    ``n_exclamations``, ``n_stop_words``, ``n_other_letters`` (not Latin), ``n_lines`` (lines with a word),
     ``n_dup_lines`` (those equal to an earlier line) and ``n_repeat_words``
     (words in 8-word windows that the text holds twice or more).  Existing
     columns with these names are replaced.
@@ -93,6 +105,7 @@ def measure(df: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols": _count_chars(clean, _SYMBOLS),
         "n_exclamations": _count_chars(clean, "!"),
         "n_stop_words": F.size(F.filter(words, lambda w: w.isin(*STOP_WORDS, *capitalised))),
+        "n_other_letters": F.regexp_count(clean, F.lit(_OTHER_LETTER)),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(F.col(hashes), WINDOW_WORDS),
@@ -110,6 +123,9 @@ def compile_rules(rules=RULES) -> Column:
             fails = fails | (ratio < low)
         if high is not None:
             fails = fails | (ratio > high)
+        for exempt, letters, share in EXEMPT:
+            if exempt == name:
+                fails = fails & (F.col(letters) < share * F.col("word_chars"))
         broken.append(F.when(F.coalesce(fails, F.lit(True)), F.lit(name)))
     return F.array_compact(F.array(*broken))
 

@@ -76,10 +76,13 @@ def shard_rows(df: DataFrame, size: str, group: Column, row: Column, shards: int
     the tolerance has to split them.  ``row`` tells the rows of a group apart; rows that
     agree in it as well are told apart by their place in the table.  Give ``df`` only the
     columns to be moved: they are checkpointed twice, before counting and after the exchange.
+    Existing columns named ``shard`` or ``slot`` are replaced.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    keyed = df.withColumn("__key", _sort_key(group, F.struct(row, F.monotonically_increasing_id()))).checkpoint()
-    splitters = find_splitters(keyed, "__key", size, shards, tolerance=tolerance)
+    kept = [c for c in df.columns if c not in ("shard", "slot")]
+    keyed = df.select(F.struct(*kept).alias("row"), F.col(size).alias("size"),
+                      _sort_key(group, F.struct(row, F.monotonically_increasing_id())).alias("__key")).checkpoint()
+    splitters = find_splitters(keyed, "__key", "size", shards, tolerance=tolerance)
     shard = sum([(F.col("__key") >= s).cast("int") for s in splitters], F.lit(0))
     ordered = (keyed.withColumn("shard", shard).repartitionByRange("__key").sortWithinPartitions("__key")
                .withColumn("__at", F.monotonically_increasing_id())
@@ -90,7 +93,7 @@ def shard_rows(df: DataFrame, size: str, group: Column, row: Column, shards: int
     starts = parts.select(F.col("shard").alias("__s"), F.col("__part").alias("__p"), "first",
                           F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset"))
     return (ordered.join(F.broadcast(starts), (F.col("shard") == F.col("__s")) & (F.col("__part") == F.col("__p")))
-            .select(*df.columns, "shard", (F.col("offset") + F.col("__at") - F.col("first")).alias("slot")))
+            .select(*[F.col("row")[c].alias(c) for c in kept], "shard", (F.col("offset") + F.col("__at") - F.col("first")).alias("slot")))
 
 
 def shard_documents_job(spark: SparkSession, folder: str) -> DataFrame:

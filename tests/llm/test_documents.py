@@ -223,3 +223,29 @@ def test_units_that_the_library_encodes_differently_stay_noted(monkeypatch):
     monkeypatch.setattr(vocabulary, "merge", lambda unit: tuple(vocabulary.ids[c] for c in unit))
     want = vocabulary.library.encode("two")
     assert [vocabulary.encode(["two"]) for _ in range(2)] == [[(want, "two", False)]] * 2
+
+
+def test_clashing_column_names(spark):
+    rows = [(i, f"text {i % 5}", i + 1, "a") for i in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, size long, source string")
+    odd = df.withColumns({c: F.lit("kept") for c in ("offset", "rate", "row", "seed", "shard", "target", "first", "probe")})
+    sharded = shards.shard_rows(odd, "size", F.col("text"), F.col("doc_id"))
+    assert sharded.columns == [c for c in odd.columns if c != "shard"] + ["shard", "slot"]
+    assert sharded.where("offset = 'kept' and row = 'kept'").select("shard", "slot").distinct().count() == 40
+    mixed = mixing.assign_copies(odd, "size", ["doc_id"])
+    assert mixed.columns == [c for c in odd.columns if c != "target"] + ["source_size", "target", "copies"]
+    assert mixed.where("rate = 'kept' and source_size = 820").count() == 40
+
+
+def test_prose_in_other_letters_is_kept(spark):
+    # Made up: a plain Russian paragraph, and a list of words in Latin letters.
+    russian = ("Вчера вечером мы долго гуляли по старому городу и говорили о том как быстро меняется погода в наших краях "
+               "а потом вернулись домой и пили горячий чай с вареньем")
+    listed = " ".join(f"wort{chr(97 + i)}{chr(98 + i // 2)}" for i in range(24))
+    found = quality.judge(spark.createDataFrame([(russian,), (listed,)], "text string")).collect()
+    assert [r.broken_rules for r in found] == [[], ["stop_word_share"]]
+
+
+def test_symbols_are_counted(spark):
+    found = quality.judge(spark.createDataFrame([("a # b ** $ %& |<> # c",), (None,)], "text string")).collect()
+    assert [r.n_symbols for r in found] == [10, 0]

@@ -25,6 +25,9 @@ PAGES = {
                          + "</div></div><footer>End</footer>", [LONG * 3, LONG * 3, LONG]),
     "two articles": ("<main><article><h1>A</h1><p>" + LONG * 9 + "</article><article><h1>B</h1><p>" + LONG + "</article></main>",
                      ["A", LONG * 9, "B", LONG]),
+    "promotion after the article": ("<body><article><h1>A</h1><p>" + LONG * 2 + "</article><div><p>" + LONG * 3 + "</div>", ["A", LONG * 2]),
+    "telling names": ("<article><p>" + LONG + "<div class='notice-of-meeting'>" + LONG + "</div><div class='social-history'>Then.</div>"
+                      "<div class='share-buttons'>" + LONG + "</div><div class='ad ad-slot-2'>" + LONG + "</div></article>", [LONG, LONG, "Then."]),
     "menu only": ("<nav>Home</nav>", []),
 }
 
