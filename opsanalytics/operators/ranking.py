@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from opsanalytics.operators.relational import q
 from opsanalytics.session import ensure_checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
@@ -50,7 +51,7 @@ def average_ranks(df: DataFrame, col: str) -> DataFrame:
 
 
 def average_ranks_by_column(long: DataFrame, column: str = "column", value: str = "value") -> DataFrame:
-    """``(column, value, rank)`` for many columns at once, from a long ``(column, value)`` table.
+    """``(column, value, rank, rows)`` for many columns at once, from a long ``(column, value)`` table.
 
     Every column is ranked within itself (ties averaged) in a single
     distributed pass: values are ordered by (column, value), and the rows of
@@ -66,7 +67,7 @@ def average_ranks_by_column(long: DataFrame, column: str = "column", value: str
     return (pos.select(F.col("value")[column].alias(column), F.col("value")[value].alias(value), "weight", "before")
             .join(F.broadcast(earlier), column)
             .select(column, value, (F.col("before") - F.col("earlier") + (F.col("weight") + F.lit(1)) / F.lit(2.0))
-                    .alias("rank")))
+                    .alias("rank"), F.col("weight").alias("rows")))
 
 
 def number_within_groups(df: DataFrame, keys: list[str], order: str, name: str = "row_num") -> DataFrame:
@@ -99,24 +100,22 @@ def fill_forward(df: DataFrame, group: str, order: str, cols: list[str], suffix:
     value of the earlier partitions of the same group (one row per partition
     and group), so a very large group is filled by many tasks.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    ordered = (df.repartitionByRange(group, order).sortWithinPartitions(group, order)
-               .withColumn("__id", F.monotonically_increasing_id()))
-    ordered = ordered.withColumn("__part", F.shiftright("__id", _ROW_BITS)).checkpoint(eager=True)
-    local_w = (Window.partitionBy("__part", group).orderBy("__id")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ordered.select("*", *[F.last(c, ignorenulls=True).over(local_w).alias(f"__local_{c}") for c in cols])
-    ends = ordered.groupBy("__part", group).agg(
-        *[F.max(F.when(F.col(c).isNotNull(), F.struct("__id", F.col(c).alias("v"))))["v"].alias(f"__end_{c}")
-          for c in cols])
-    carry_w = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    carries = ends.select("__part", F.col(group).alias("__g"),
-                          *[F.last(f"__end_{c}", ignorenulls=True).over(carry_w).alias(f"__carry_{c}") for c in cols])
-    joined = local.join(carries, (local["__part"] == carries["__part"]) & local[group].eqNullSafe(carries["__g"]),
-                        "left")
-    return joined.select(*[local[c] for c in df.columns],
-                         *[F.coalesce(F.col(f"__local_{c}"), F.col(f"__carry_{c}")).alias(c + suffix) for c in cols])
+    ensure_checkpoint_dir(df.sparkSession)
+    # The row travels whole, so its columns may have any names.
+    values = [f"value{i}" for i in range(len(cols))]
+    rows = df.select(F.struct("*").alias("row"), q(group).alias("group"), q(order).alias("order"), *[q(c).alias(v) for c, v in zip(cols, values)])
+    ordered = rows.repartitionByRange("group", "order").sortWithinPartitions("group", "order").withColumn("id", F.monotonically_increasing_id())
+    ordered = ordered.withColumn("part", F.shiftright("id", _ROW_BITS)).checkpoint()
+    so_far = Window.partitionBy("part", "group").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ordered.select("row", "part", "group", *[F.last(v, ignorenulls=True).over(so_far).alias(v) for v in values])
+    ends = ordered.groupBy("part", "group").agg(
+        *[F.max(F.when(F.col(v).isNotNull(), F.struct("id", F.col(v).alias("v"))))["v"].alias(v) for v in values])
+    earlier = Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carries = ends.select(F.col("part").alias("carry_part"), F.col("group").alias("carry_group"),
+                          *[F.last(v, ignorenulls=True).over(earlier).alias(f"carry_{v}") for v in values])
+    joined = local.join(carries, (F.col("part") == F.col("carry_part")) & F.col("group").eqNullSafe(F.col("carry_group")), "left")
+    return joined.select(*[F.col("row")[c].alias(c) for c in df.columns],
+                         *[F.coalesce(v, f"carry_{v}").alias(c + suffix) for c, v in zip(cols, values)])
 
 
 def dense_codes_by_column(long: DataFrame, column: str = "column", value: str = "value") -> DataFrame:

@@ -169,17 +169,11 @@ def value_counts(df: DataFrame, col: str, name: str = "counting") -> DataFrame:
 def profile_columns(df: DataFrame) -> DataFrame:
     """Position, name, type, null count and null fraction of every column, in one pass."""
     fields = df.schema.fields
-    total = F.count(F.lit(1))
-    stacked = ", ".join(
-        f"{i + 1}, '{f.name}', '{f.dataType.simpleString()}', "
-        f"`__n{i}`, try_divide(cast(`__n{i}` as double), cast(`__total` as double))"
-        for i, f in enumerate(fields))
-    counts = df.agg(total.alias("__total"),
-                    *[F.count_if(q(f.name).isNull()).alias(f"__n{i}") for i, f in enumerate(fields)])
-    return counts.selectExpr(
-        f"stack({len(fields)}, {stacked}) as (position, column_name, data_type, null_count, null_fraction)"
-    ).select(F.col("position").cast("int"), "column_name", "data_type",
-             F.col("null_count").cast("bigint"), F.col("null_fraction").cast("double"))
+    counts = df.agg(F.count(F.lit(1)).alias("total"), *[F.count_if(q(f.name).isNull()).alias(f"n{i}") for i, f in enumerate(fields)])
+    rows = [F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                     F.col(f"n{i}").alias("null_count"), F.try_divide(F.col(f"n{i}").cast("double"), F.col("total").cast("double")).alias("null_fraction"))
+            for i, f in enumerate(fields)]
+    return counts.select(F.inline(F.array(*rows)))
 
 
 def reconcile_counts(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ cur AS (SELECT o.*, row_number() OVER (PARTITION BY order_no, customer_po_line
         FROM o JOIN newest ON o.extract_week = newest.w)
 SELECT c.order_no, c.customer_po_line, c.customer_abbreviation, c.part_no, c.qty_open, c.qty_reserved,
        c.qty_picked, c.qty_backordered, c.total_value_open, f.first_week, c.extract_week AS last_week
-FROM cur c JOIN firsts f USING (order_no, customer_po_line)
+FROM cur c JOIN firsts f ON f.order_no = c.order_no AND f.customer_po_line IS NOT DISTINCT FROM c.customer_po_line
 WHERE c.rn = 1"""
 
 OPEN_ORDER_VALUE_BY_WEEK = """SELECT extract_week, customer_abbreviation, count(*) AS lines,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from opsanalytics.operators.relational import q
 from opsanalytics.sources.tables import write_table
 
 
@@ -27,7 +28,7 @@ def stage_table(df: DataFrame, name: str, path: str, schema: StructType | None =
     if schema is not None:
         if len(schema.fields) != len(df.columns):
             raise ValueError(f"{name}: {len(df.columns)} columns for {len(schema.fields)} declared")
-        df = df.select([df[c].cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
+        df = df.select([q(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)])
     stored = write_table(df, path)
     stored.createOrReplaceTempView(name)
     return df.sparkSession.table(name)

@@ -1,15 +1,17 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import functions as F, types as T
 
-from opsanalytics.operators.ranking import average_ranks, dense_codes, encode_categories
+from opsanalytics.operators.ranking import average_ranks, dense_codes, encode_categories, fill_forward
 from opsanalytics.operators.relational import (
     append_by_name, deduplicate, duplicate_rows, fill_nulls, impute_from_peers, keep_frequent_keys, lookup_first,
     normalize_headers, profile_columns, reconcile_counts, recode_values, running_total, skip_first_keys, value_counts,
 )
 from opsanalytics.operators.reshape import explode_list, flatten_structs, unpivot_columns
 from opsanalytics.operators.stats import linear_fit, pearson_matrix, spearman_matrix, strong_pairs
+from opsanalytics.sources.catalog import stage_table
+from opsanalytics.sources.tables import write_table
 
 
 def test_normalize_headers(spark):
@@ -209,3 +211,45 @@ def test_strong_pairs_of_one_column(spark):
     matrix = pearson_matrix(df, ["a", "b", "c"])
     assert {(r.col_a, r.col_b) for r in strong_pairs(matrix, 0.5, "b").collect()} == {("b", "a"), ("b", "b")}
     assert {r.r for r in pearson_matrix(df.limit(0), ["a", "b"]).collect()} == {None}
+
+
+def test_any_column_names_are_accepted(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a", 2), (2, None, 3), (3, None, 4)], "`In_Quality_Insp.` int, `buyer's name` string, id int")
+    profile = {r.column_name: (r.position, r.data_type, r.null_count) for r in profile_columns(df).collect()}
+    assert profile == {"In_Quality_Insp.": (1, "int", 0), "buyer's name": (2, "string", 2), "id": (3, "int", 0)}
+    filled = fill_forward(df.withColumn("g", F.lit(1)), "g", "id", ["buyer's name"])
+    assert filled.columns == [*df.columns, "g", "buyer's name_filled"]
+    assert [r[-1] for r in filled.orderBy("id").collect()] == ["a", "a", "a"]
+    staged = stage_table(df, "staged_names", str(tmp_path / "t"), T.StructType([T.StructField(n, T.StringType()) for n in "abc"]))
+    assert [tuple(r) for r in staged.orderBy("a").collect()][0] == ("1", "a", "2")
+
+
+def test_an_empty_partitioned_table_is_read_back(spark, tmp_path):
+    df = spark.createDataFrame([], "id long, month date")
+    stored = write_table(df, str(tmp_path / "t"), ["month"])
+    assert stored.columns == ["id", "month"] and stored.collect() == []
+
+
+def test_correlations_with_missing_and_constant_values(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(500, 3)) * 1e-3 + 1e6
+    x[:, 2] = x[:, 0] * 2 + x[:, 1]
+    rows = [(*map(float, r), 0.1, None if i % 3 else float(i), 7.0 if i % 3 else None) for i, r in enumerate(x)]
+    df = spark.createDataFrame(rows, "`a.b` double, b double, c double, constant double, `some` double, others double").repartition(7)
+    found = {(r.col_a, r.col_b): r.r for r in pearson_matrix(df, df.columns).collect()}
+    assert len(found) == 36 and all(found[a, b] == found[b, a] for a, b in found)
+    assert found["a.b", "c"] == pytest.approx(np.corrcoef(x[:, 0], x[:, 2])[0, 1], abs=1e-6)
+    assert found["some", "some"] == pytest.approx(1.0)
+    assert all(found[c, o] is None for c in df.columns for o in ("constant", "others"))
+
+
+def test_rank_correlation_with_one_frequent_value(spark):
+    import pandas as pd
+
+    rows = [(float(i % 50 if i % 10 == 0 else 0), float(i * 7 % 100), None if i == 5 else 1.0 * (i % 3)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "x double, y double, z double").repartition(5)
+    want = pd.DataFrame(rows, columns=list("xyz")).dropna().corr("spearman")
+    for r in spearman_matrix(df, ["x", "y", "z"]).collect():
+        assert r.r == pytest.approx(want.loc[r.col_a, r.col_b])

@@ -124,3 +124,13 @@ def test_top_customers_ties_and_limit(spark):
     assert list(out.customer[:3]) == [3, 4, 5] or list(out.customer[:1]) == [3]
     assert out.loc[out.customer == 4, "customer_name"].iloc[0] == "four"
     assert isinstance(out, pd.DataFrame)
+
+
+def test_an_order_line_without_a_number_stays(spark, tmp_path):
+    extracts = open_order_rows(spark, [(WEEK_1, 1, None, 7, "007", 4, 0, 0, 0, None), (WEEK_2, 1, None, 7, "007", 3, 0, 0, 0, None),
+                                       (WEEK_2, 1, 1, 7, "007", 3, 0, 0, 0, None)])
+    for name, steps in (("at once", [WEEK_2]), ("weekly", [WEEK_1, WEEK_2])):
+        store = orders.OpenOrderStore(spark, str(tmp_path / name))
+        for week in steps:
+            found = store.merge(extracts.where(F.col("extract_week") <= F.lit(week)))
+        assert {(r.customer_po_line, r.qty_open, r.first_week) for r in found.collect()} == {(None, 3, WEEK_1), (1, 3, WEEK_2)}
