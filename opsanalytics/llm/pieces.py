@@ -17,7 +17,9 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from sentencepiece import SentencePieceProcessor
@@ -26,7 +28,7 @@ SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 REMEMBERED_UNITS = 400_000  # about 100 MB per Python worker
 SHORT_UNIT = 48
-BATCH_CHARS = 4 << 20
+SLICE_BYTES = 1 << 20  # of texts encoded at once
 
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}]*")
 
@@ -139,17 +141,13 @@ def _vocabulary(name: str) -> Vocabulary:
         return Vocabulary(f.read())
 
 
-def _slices(texts: list[str]) -> Iterator[list[str]]:
-    """Parts of a batch of about ``BATCH_CHARS`` characters."""
-    part, chars = [], 0
-    for t in texts:
-        part.append(t)
-        chars += len(t)
-        if chars >= BATCH_CHARS:
-            yield part
-            part, chars = [], 0
-    if part:
-        yield part
+def _slices(batch: pa.RecordBatch, at: int) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``SLICE_BYTES`` of text each, so only those become Python objects."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    edges = [*np.flatnonzero(np.append(True, part[1:] != part[:-1])[:len(part)]).tolist(), len(part)]
+    for start, end in zip(edges, edges[1:]):
+        yield batch.slice(start, end - start)
 
 
 def _map_texts(df: DataFrame, model_path: str, text: str, fields: list[T.StructField], describe) -> DataFrame:
@@ -165,14 +163,10 @@ def _map_texts(df: DataFrame, model_path: str, text: str, fields: list[T.StructF
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(name)
         for batch in batches:
-            start = 0
-            texts = [t or "" for t in batch.column(at).to_pylist()]
-            for part in _slices(texts):
-                found = [describe(vocabulary, *x) for x in vocabulary.encode(part)]
-                columns = batch.slice(start, len(part)).columns[:len(kept)]
+            for part in _slices(batch, at):
+                found = [describe(vocabulary, *x) for x in vocabulary.encode([t or "" for t in part.column(at).to_pylist()])]
                 added = [pa.array([row[i] for row in found], t) for i, t in enumerate(types)]
-                yield pa.RecordBatch.from_arrays([*columns, *added], names=[*kept, *new])
-                start += len(part)
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], *added], names=[*kept, *new])
 
     from pyspark.sql.pandas.types import to_arrow_type
 
