@@ -187,7 +187,9 @@ def plan_trips(stops: DataFrame, group: Sequence[str], terms: Terms) -> DataFram
         return pa.table([*kept, trip, place.astype(np.int32), stop[row], load, arrival, times], names=[*group, "territory", "trip", "stop_no", "stop", "qty", "arrival", "times"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in wanted.select(*group, "territory").schema)
-    planned = wanted.groupBy(*group, "territory").applyInArrow(plan, f"{kinds}, trip long, stop_no int, stop long, qty long, arrival double, times long")
+    # Planning takes long for its few bytes, so adaptive execution must not put all days into a few tasks.
+    tasks = int(stops.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    planned = wanted.repartition(tasks, *group, "territory").groupBy(*group, "territory").applyInArrow(plan, f"{kinds}, trip long, stop_no int, stop long, qty long, arrival double, times long")
     again = F.explode(F.sequence(F.lit(0).cast("long"), F.col("times") - 1))
     return (planned.select("*", again.alias("again"))
             .select(*group, (F.col("territory") * (1 << 32) + F.col("trip") + F.col("again")).alias("trip"), "stop_no", "stop", "qty", "arrival"))
