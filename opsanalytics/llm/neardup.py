@@ -205,10 +205,12 @@ def _stored(rows: DataFrame) -> DataFrame:
     """``rows`` of a few numbers, computed once and kept in partitions of a useful size.
 
     Small results would otherwise stay spread over all shuffle partitions, and each later
-    shuffle would write a file for every one of them.
+    shuffle would write a file for every one of them.  Those of one partition are also sent
+    whole to the tasks that join them, so that neither side of such a join is shuffled.
     """
     stored = rows.checkpoint()
-    return stored.coalesce(stored.count() // STORED_ROWS + 1)
+    count = stored.count()
+    return F.broadcast(stored.coalesce(1)) if count < STORED_ROWS else stored.coalesce(count // STORED_ROWS + 1)
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
