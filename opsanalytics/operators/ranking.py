@@ -70,26 +70,26 @@ def average_ranks_by_column(long: DataFrame, column: str = "column", value: str
                     .alias("rank"), F.col("weight").alias("rows")))
 
 
-def number_within_groups(df: DataFrame, keys: list[str], order: str, name: str = "row_num") -> DataFrame:
+def number_within_groups(df: DataFrame, keys: list[str], order: str, name: str = "row_num", first: str = "first") -> DataFrame:
     """Number rows 1, 2, ... within each group of ``keys`` by ``order`` (unique within a group).
 
     Whole rows are ordered by (keys, order) over range partitions, so a group
     holding a large share of the rows is split across tasks; a row's number
-    is its global position minus the position of its group's first row.
-    NULL keys form their own group.
+    is its global position minus the position of its group's first row, whose
+    ``order`` value is returned as ``first``.  NULL keys form their own group.
     """
     cols = df.columns
     rows = df.select(F.struct(*keys, order, *[c for c in cols if c not in (*keys, order)]).alias("row"))
     pos = _positions(rows, "row", None).select("value", "before")
     flat = pos.select(*[F.col(f"value.{c}").alias(c) for c in cols], "before")
-    starts = flat.groupBy(*keys).agg(F.min("before").alias("__start"))
-    renamed = starts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__start")
+    starts = flat.groupBy(*keys).agg(F.min("before").alias("__start"), F.min_by(order, "before").alias(first))
+    renamed = starts.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__start", first)
     cond = None
     for k in keys:
         c = flat[k].eqNullSafe(renamed[f"__k_{k}"])
         cond = c if cond is None else cond & c
     return (flat.join(renamed, cond, "inner")
-            .select(*cols, (F.col("before") - F.col("__start") + 1).cast("int").alias(name)))
+            .select(*cols, (F.col("before") - F.col("__start") + 1).cast("int").alias(name), first))
 
 
 def fill_forward(df: DataFrame, group: str, order: str, cols: list[str], suffix: str = "_filled") -> DataFrame:

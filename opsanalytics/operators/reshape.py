@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from opsanalytics.operators.relational import q
 
@@ -39,6 +39,21 @@ def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
     return df.select(*walk(df.schema, []))
 
 
+def typed_value(value: Column, kind: T.DataType) -> Column:
+    """A variant as ``kind``, for records whose fields change their type or go missing.
+
+    A value that can't be read as its type is NULL.  A single value where a list
+    belongs is a list of one, and a nested object asked for as text is its JSON.
+    """
+    if isinstance(kind, T.StructType):
+        path = lambda name: f'$["{name}"]' if "'" in name else f"$['{name}']"
+        return F.struct(*[typed_value(F.try_variant_get(value, path(f.name), "variant"), f.dataType).alias(f.name) for f in kind.fields])
+    if isinstance(kind, T.ArrayType):
+        listed = F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.when(~F.is_variant_null(value), F.array(value)))
+        return F.transform(listed, lambda item: typed_value(item, kind.elementType))
+    return F.try_variant_get(value, "$", kind.simpleString())
+
+
 def flatten_listings(df: DataFrame, keep: Sequence[str], list_col: str) -> DataFrame:
     """One row per record and list element, the element's fields as columns."""
     exploded = df.select(*[q(c) for c in keep], F.explode_outer(q(list_col)).alias(list_col))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from opsanalytics.functions.dates import parse_iso_or_month_name
 from opsanalytics.functions.text import part_from_right, price_number, split_first
 from opsanalytics.operators.ranking import encode_categories, number_within_groups
-from opsanalytics.operators.relational import impute_from_peers, profile_columns, recode_values, value_counts
+from opsanalytics.operators.relational import deduplicate, impute_from_peers, profile_columns, recode_values, value_counts
 from opsanalytics.operators.stats import linear_fit, pearson_matrix, spearman_matrix
 from opsanalytics.session import run_folder
 from opsanalytics.sources.tables import Tables, write_table
@@ -71,28 +71,22 @@ def property_duplicates(sales: DataFrame, address: str = "property_address") ->
     is listed with the group's first id.
     """
     base = sales.select("unique_id", "parcel_id", F.col(address).alias("property_address"))
-    numbered = number_within_groups(base, ["parcel_id", "property_address"], "unique_id")
-    extra = numbered.where(F.col("row_num") > 1)
-    kept = base.groupBy("parcel_id", "property_address").agg(F.min("unique_id").alias("kept_id"))
-    k = kept.select(F.col("parcel_id").alias("__p"), F.col("property_address").alias("__a"), "kept_id")
-    cond = extra.parcel_id.eqNullSafe(k.__p) & extra.property_address.eqNullSafe(k.__a)
-    return extra.join(k, cond).select("unique_id", "parcel_id", "property_address", "row_num", "kept_id")
+    return number_within_groups(base, ["parcel_id", "property_address"], "unique_id", first="kept_id").where("row_num > 1")
 
 
 def clean_property_sales(sales: DataFrame) -> DataFrame:
     """The register cleaned in order and reduced to one sale per parcel and address.
 
     The survivor of each (parcel_id, imputed address) group is the lowest
-    unique_id; it is found with a grouped minimum and a semi join, so a
-    parcel with many sales is pre-aggregated rather than sorted whole.
+    unique_id.  Every task keeps only its first row per group before the
+    shuffle, so a parcel with many sales is never sorted whole.
     """
     street, city = split_first("property_address")
     cleaned = (impute_from_peers(sales, "parcel_id", "property_address")
                .withColumns({"sale_date": parse_iso_or_month_name("sale_date"),
                              "property_street": street, "property_city": city, **owner_address_parts(),
                              "sold_as_vacant": recode_values("sold_as_vacant", VACANCY_RECODE)}))
-    keep = cleaned.groupBy("parcel_id", "property_address").agg(F.min("unique_id").alias("unique_id"))
-    return (cleaned.join(keep.select("unique_id"), "unique_id", "left_semi")
+    return (deduplicate(cleaned, ["parcel_id", "property_address"], ["unique_id"])
             .select("unique_id", "parcel_id", "land_use", "property_address", "property_street", "property_city",
                     "sale_date", "sale_price", "legal_reference", "sold_as_vacant", "owner_name", "owner_address",
                     "owner_street", "owner_city", "owner_state"))

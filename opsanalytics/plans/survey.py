@@ -10,6 +10,8 @@ from opsanalytics.functions.text import question_stem, release_year
 from opsanalytics.operators.ranking import encode_categories
 from opsanalytics.operators.relational import reconcile_counts
 from opsanalytics.operators.stats import pearson_matrix, strong_pairs
+from opsanalytics.sources.files import export_report
+from opsanalytics.sources.tables import write_table
 
 
 def survey_long(wide: DataFrame, respondent: str, ids: Sequence[str]) -> DataFrame:
@@ -20,18 +22,23 @@ def survey_long(wide: DataFrame, respondent: str, ids: Sequence[str]) -> DataFra
     return long.where(F.col("answer").isNotNull()).withColumn("stem", question_stem("question"))
 
 
-def survey_summary(wide: DataFrame, respondent: str, ids: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Long survey report with respondent counts per stem and per answer, plus a row-count check.
+def survey_summary(wide: DataFrame, respondent: str, ids: Sequence[str], folder: str) -> DataFrame:
+    """Long survey report with respondent counts per stem and per answer.
 
     Distinct counts cannot run over a window, so they are grouped and joined
-    back; the check reports whether joining them changed the row count.
+    back.  The report is computed once and stored as ``answers`` below
+    ``folder``; ``row_count_check`` tells whether joining the counts changed the
+    number of rows, and ``report`` holds the headed export.
     """
     long = survey_long(wide, respondent, ids)
     per_stem = long.groupBy("stem").agg(F.count_distinct(respondent).alias("stem_respondents"))
     per_answer = long.groupBy("question", "answer").agg(F.count_distinct(respondent).alias("answer_respondents"))
     report = (long.join(per_stem, "stem", "left").join(per_answer, ["question", "answer"], "left")
               .select(respondent, *ids, "question", "stem", "answer", "stem_respondents", "answer_respondents"))
-    return report, reconcile_counts(long, report)
+    stored = write_table(report, f"{folder}/answers")
+    write_table(reconcile_counts(long, stored), f"{folder}/row_count_check")
+    export_report(stored, f"{folder}/report", "csv")
+    return stored
 
 
 def strong_correlations(films: DataFrame, numeric: Sequence[str], text: Sequence[str],

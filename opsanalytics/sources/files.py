@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from opsanalytics.functions.dates import parse_mixed_date
 from opsanalytics.operators.relational import normalize_headers, q
+from opsanalytics.operators.reshape import typed_value
 from opsanalytics.session import move_path, path_exists
 from opsanalytics.sources.tables import write_table
 
@@ -24,14 +25,18 @@ def has_line_breaks(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, infer: bool = False,
+             line_breaks: bool | None = None) -> DataFrame:
     """Headed CSV with quoted commas and doubled quotes; a leading byte-order mark is dropped.
 
     Without ``schema`` every column is text unless ``infer`` is set, because
     identifiers with leading zeros look numeric.  A large file is split over
-    many tasks unless quoted values hold line breaks.
+    many tasks unless quoted values hold line breaks.  Say in ``line_breaks``
+    whether they do; otherwise the file is read once more to find out.
     """
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=has_line_breaks(spark, path))
+    if line_breaks is None:
+        line_breaks = has_line_breaks(spark, path)
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=line_breaks)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer:
@@ -44,11 +49,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """One nested JSON record per line."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+    """One nested JSON record per line, in a single read of the files.
+
+    With ``schema``, its fields are columns; a value is read as its field's type
+    even where records differ (``typed_value``).  Without it, each record is
+    one variant in the column ``record``.
+    """
+    records = spark.read.option("singleVariantColumn", "record").json(path)
+    return records if schema is None else records.select(typed_value(F.col("record"), schema).alias("record")).select("record.*")
 
 
 def export_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
@@ -100,7 +108,8 @@ def clean_extract(df: DataFrame, date_cols: Iterable[str]) -> DataFrame:
 
 
 def load_csv_folder(spark: SparkSession, folder: str, target_root: str, date_cols: Iterable[str] = (),
-                    schemas: Mapping[str, T.StructType] | None = None, parallel_files: int = 4) -> DataFrame:
+                    schemas: Mapping[str, T.StructType] | None = None, parallel_files: int = 4,
+                    line_breaks: bool | None = None) -> DataFrame:
     """Load every ``.csv`` in ``folder`` into its own Parquet table below ``target_root``.
 
     Each file is read, cleaned and written by Spark; up to ``parallel_files``
@@ -117,7 +126,7 @@ def load_csv_folder(spark: SparkSession, folder: str, target_root: str, date_col
         try:
             if claims[table.lower()] > 1:
                 raise ValueError(f"several files would fill table {table}")
-            raw = read_csv(spark, f"{folder.rstrip('/')}/{name}", (schemas or {}).get(table))
+            raw = read_csv(spark, f"{folder.rstrip('/')}/{name}", (schemas or {}).get(table), line_breaks=line_breaks)
             rows = write_table(clean_extract(raw, date_cols), f"{root}/_loading/{table}-{run}").count()
             if path_exists(spark, f"{root}/{table}"):
                 move_path(spark, f"{root}/{table}", f"{root}/_replaced/{table}-{run}")

@@ -1,19 +1,23 @@
 """Spreadsheet workbooks (.xlsx) as rows of cells, read in parallel.
 
-Spark has no workbook source, so each file is one unit of work: a
-``binaryFile`` scan hands file contents to ``mapInPandas``, which decodes the
-zip and XML on the executor.  Shared and inline strings, sparse cells and
-cached formula values are handled; each row comes out as an array of text.
+Spark has no workbook source, so a ``binaryFile`` scan hands file contents to a
+first pass that takes each workbook apart into its sheets, still packed.  The
+sheets are then spread over tasks, which decode their XML as a stream.  Shared
+and inline strings, sparse cells and cached formula values are handled; each
+row comes out as an array of text.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
 import re
+import shutil
 import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -22,11 +26,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
+BATCH_ROWS = 5000  # rows that a task decodes before it hands them to Spark
 
 CELL_ROWS_SCHEMA = T.StructType([
     T.StructField("file", T.StringType()), T.StructField("sheet", T.StringType()),
     T.StructField("row_no", T.IntegerType()), T.StructField("cells", T.ArrayType(T.StringType())),
 ])
+_SHEETS = "file string, sheet string, rows binary, texts binary"
 
 
 def _column_index(ref: str) -> int:
@@ -41,38 +47,57 @@ def _text_of(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
 
 
-def decode_workbook(content: bytes, sheets: Sequence[str] | None, skip: Sequence[str]) -> Iterator[tuple]:
-    """Yield ``(sheet, row_no, cells)`` for the chosen sheets of one workbook."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        names = set(zf.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            shared = [_text_of(si) for si in root.findall("m:si", NS)]
-        rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+def _elements(packed: bytes, name: str) -> Iterator[ET.Element]:
+    """Elements called ``name`` one after the other; each is forgotten before the next is read."""
+    with gzip.open(io.BytesIO(packed)) as xml:
+        parents = []
+        for event, node in ET.iterparse(xml, ("start", "end")):
+            if event == "start":
+                parents.append(node)
+                continue
+            parents.pop()
+            if node.tag == f"{{{NS['m']}}}{name}":
+                yield node
+                parents[-1].clear()
+
+
+def _repacked(book: zipfile.ZipFile, member: str) -> bytes:
+    """A member of a workbook as a gzip stream; it is never held unpacked."""
+    out = io.BytesIO()
+    with book.open(member) as source, gzip.open(out, "wb", compresslevel=1) as target:
+        shutil.copyfileobj(source, target)
+    return out.getvalue()
+
+
+def packed_sheets(content: bytes, sheets: Sequence[str] | None, skip: Sequence[str]) -> Iterator[tuple[str, bytes, bytes | None]]:
+    """``(sheet, its packed XML, the workbook's packed shared strings)`` for the chosen sheets."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        shared = "xl/sharedStrings.xml"
+        texts = _repacked(book, shared) if shared in book.namelist() else None
+        rels = ET.fromstring(book.read("xl/_rels/workbook.xml.rels"))
         target = {r.get("Id"): r.get("Target") for r in rels.findall("rel:Relationship", NS)}
-        book = ET.fromstring(zf.read("xl/workbook.xml"))
-        for sh in book.findall("m:sheets/m:sheet", NS):
-            name = sh.get("name")
+        for sheet in ET.fromstring(book.read("xl/workbook.xml")).findall("m:sheets/m:sheet", NS):
+            name = sheet.get("name")
             if name in skip or (sheets is not None and name not in sheets):
                 continue
-            path = target[sh.get(f"{{{NS['r']}}}id")].lstrip("/")
-            path = path if path.startswith("xl/") else f"xl/{path}"
-            for _, row in ET.iterparse(zf.open(path)):
-                if row.tag != f"{{{NS['m']}}}row":
-                    continue
-                values: dict[int, str | None] = {}
-                for c in row.findall("m:c", NS):
-                    kind, v = c.get("t"), c.find("m:v", NS)
-                    if kind == "s" and v is not None:
-                        values[_column_index(c.get("r"))] = shared[int(v.text)]
-                    elif kind == "inlineStr":
-                        values[_column_index(c.get("r"))] = _text_of(c.find("m:is", NS))
-                    elif v is not None:
-                        values[_column_index(c.get("r"))] = v.text
-                width = max(values) + 1 if values else 0
-                yield name, int(row.get("r")), [values.get(i) for i in range(width)]
-                row.clear()
+            path = target[sheet.get(f"{{{NS['r']}}}id")].lstrip("/")
+            yield name, _repacked(book, path if path.startswith("xl/") else f"xl/{path}"), texts
+
+
+def sheet_rows(rows: bytes, texts: bytes | None) -> Iterator[tuple[int, list[str | None]]]:
+    """``(row_no, cells)`` of one packed sheet."""
+    shared = [_text_of(item) for item in _elements(texts, "si")] if texts else []
+    for row in _elements(rows, "row"):
+        values: dict[int, str | None] = {}
+        for c in row.findall("m:c", NS):
+            kind, v = c.get("t"), c.find("m:v", NS)
+            if kind == "s" and v is not None:
+                values[_column_index(c.get("r"))] = shared[int(v.text)]
+            elif kind == "inlineStr":
+                values[_column_index(c.get("r"))] = _text_of(c.find("m:is", NS))
+            elif v is not None:
+                values[_column_index(c.get("r"))] = v.text
+        yield int(row.get("r")), [values.get(i) for i in range(max(values, default=-1) + 1)]
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheets: Sequence[str] | None = None,
@@ -90,20 +115,28 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None,
                      skip: Sequence[str] = ("Overview",)) -> DataFrame:
     """Rows of every chosen sheet of workbooks given as ``(path, content)``.
 
-    Files are spread over tasks; one workbook must fit in a task's memory.
+    The sheets of one workbook are decoded by different tasks.  A task holds a packed sheet,
+    the workbook's shared strings and ``BATCH_ROWS`` rows, however long the sheet is.
     """
     chosen, skipped = (list(sheets) if sheets is not None else None), list(skip)
     # The decoder travels with the task, so executors need no copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def take_apart(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                name = path.rsplit("/", 1)[-1]
-                rows = [(name, s, r, cells) for s, r, cells in decode_workbook(content, chosen, skipped)]
-                yield pd.DataFrame(rows, columns=["file", "sheet", "row_no", "cells"])
+                for sheet, rows, texts in packed_sheets(content, chosen, skipped):
+                    yield pd.DataFrame({"file": [path.rsplit("/", 1)[-1]], "sheet": [sheet], "rows": [rows], "texts": [texts]})
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file, sheet, packed, texts in batch.itertuples(index=False):
+                rows = sheet_rows(packed, texts)
+                while part := list(islice(rows, BATCH_ROWS)):
+                    yield pd.DataFrame({"file": file, "sheet": sheet, "row_no": [n for n, _ in part], "cells": [cells for _, cells in part]})
 
-    return files.select("path", "content").repartition(F.col("path")).mapInPandas(decode, CELL_ROWS_SCHEMA)
+    units = files.select("path", "content").mapInPandas(take_apart, _SHEETS)
+    return units.repartition("file", "sheet").mapInPandas(decode, CELL_ROWS_SCHEMA)
 
 
 def merge_header_rows(cells: DataFrame, id_cols: int = 2) -> DataFrame:

@@ -69,6 +69,33 @@ def test_line_breaks_are_read_and_plain_files_are_split(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_the_caller_can_say_that_values_hold_line_breaks(spark, tmp_path):
+    write(tmp_path / "breaks.csv", ["id", "note"], [["1", "two\nlines"]])
+    assert read_csv(spark, str(tmp_path / "breaks.csv"), line_breaks=True).first().note == "two\nlines"
+
+
+def test_json_fields_may_change_their_type(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from opsanalytics.operators.reshape import flatten_listings
+    from opsanalytics.sources.files import read_json_lines
+    (tmp_path / "homes.json").write_text("\n".join([  # made up for this test
+        '{"id": 1, "price": 250000, "agent\'s note": "new", "brokers": [{"name": "Ann", "office": {"city": "Hue"}}, {"name": "Bo"}]}',
+        '{"id": "2", "price": "on request", "brokers": {"name": 7, "office": "none"}}',
+        '{"id": 3, "price": null, "brokers": []}',
+        '{"id": 4, "extra": [1, 2], "brokers": null}',
+        '{"id": [5], "price": 1.5, "brokers": [null]}']) + "\n")
+    schema = T.StructType.fromDDL("id bigint, price double, `agent's note` string, brokers array<struct<name: string, office: struct<city: string>>>")
+    homes = read_json_lines(spark, str(tmp_path / "homes.json"), schema)
+    assert homes.schema.simpleString() == schema.simpleString()
+    flat = flatten_listings(homes, ["id", "price", "agent's note"], "brokers")
+    assert flat.columns == ["id", "price", "agent's note", "brokers.name", "brokers.office.city"]
+    assert sorted(map(tuple, flat.collect()), key=str) == sorted([
+        (1, 250000.0, "new", "Ann", "Hue"), (1, 250000.0, "new", "Bo", None), (2, None, None, "7", None),
+        (3, None, None, None, None), (4, None, None, None, None), (None, 1.5, None, None, None)], key=str)
+    assert read_json_lines(spark, str(tmp_path / "homes.json")).dtypes == [("record", "variant")]
+
+
 def test_views_staging_and_export(spark, tmp_path):
     from pyspark.sql import types as T
 

@@ -1,5 +1,7 @@
+import tracemalloc
 import zipfile
 
+from opsanalytics.sources import workbooks
 from opsanalytics.sources.workbooks import append_sheets, merge_header_rows, read_workbooks
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -50,6 +52,26 @@ def test_two_header_rows_are_merged_and_sheets_appended(spark, tmp_path):
                    ("9", "nut", "1", None, None, "x", "west.xlsx", "Jan")]
 
 
+def test_long_sheets_are_decoded_in_batches(spark, tmp_path):
+    count = 2 * workbooks.BATCH_ROWS + 1
+    write_book(tmp_path / "long.xlsx", {"Jan": [[("A", i)] for i in range(count)], "Feb": [], "Mar": [[], [("B", "x")]]})
+    rows = read_workbooks(spark, str(tmp_path))
+    assert sorted((r.row_no, r.cells) for r in rows.where("sheet = 'Jan'").collect()) == [(i + 1, [str(i)]) for i in range(count)]
+    assert sorted((r.sheet, r.row_no, r.cells) for r in rows.where("sheet != 'Jan'").collect()) == [("Mar", 1, []), ("Mar", 2, [None, "x"])]
+
+
+def test_memory_does_not_grow_with_the_rows_of_a_sheet(tmp_path):
+    peaks = []
+    for count in (2_000, 40_000):
+        write_book(tmp_path / f"{count}.xlsx", {"Jan": [[("A", i), ("B", "same text")] for i in range(count)]})
+        (_, packed, texts), = workbooks.packed_sheets((tmp_path / f"{count}.xlsx").read_bytes(), None, [])
+        tracemalloc.start()
+        assert sum(1 for _ in workbooks.sheet_rows(packed, texts)) == count
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_cells_without_a_header_and_repeated_headers_are_kept(spark, tmp_path):
     write_book(tmp_path / "east.xlsx", {"Jan": [
         [("C", "Jan")], [("A", "Id"), ("C", "Total"), ("D", "Total")],
