@@ -33,8 +33,7 @@ BANDS, BAND_SIZE = 30, 5   # misses a pair of similarity 0.8 about once in 150,0
 VERIFIED_ROWS = 500        # pairs whose texts are compared at once
 CHAIN_ROWS = 1024          # neighbours are found within parts of a bucket of about this size
 STORED_ROWS = 200_000      # pairs of nodes in a partition
-COUNTED_TEXTS = 20_000     # about so many texts tell which shingles are common
-COMMON_SHINGLES = 500_000  # so many of those are told apart by how common they are
+COMMON_SHINGLES = 500_000  # the commonest shingles, at most so many, are told apart by how common they are
 
 _SPACES = np.zeros(256, bool)
 _SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -147,20 +146,34 @@ def _least_shared(size):
     return SIMILARITY / (1 + SIMILARITY) * size - 1e-6
 
 
+def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest shingles, in order, and how many of all ``texts`` hold each.
+
+    All shingles that are in as many texts as the rarest of these are among them.
+    """
+    counts = texts.select("text").mapInArrow(_list_shingles, "shingle long").groupBy("shingle").count().where("count > 1").checkpoint()
+    least = None
+    total = 0
+    for often, shingles_ in counts.groupBy("count").agg(F.count(F.lit(1))).orderBy(F.desc("count")).toLocalIterator():
+        total += shingles_
+        if total > COMMON_SHINGLES:
+            break
+        least = often
+    found = counts.where(F.col("count") >= least if least else F.lit(False)).toArrow()
+    known, often = found["shingle"].to_numpy().view(np.uint64), found["count"].to_numpy()
+    order = np.argsort(known)
+    return known[order], often[order]
+
+
 def _rarest_shingles(texts: DataFrame) -> DataFrame:
     """The shingles of each text (``node``, ``class``, ``text``) of which a similar text must share one.
 
     ``place`` counts a text's shingles from the rarest on, and ``size`` is their number.  A text
     that is similar to a larger one shares a shingle that is ``early`` in it.  That holds for any
-    order that is the same for all texts, so counting common shingles in a part of them is enough.
+    order that is the same for all texts; shingles that are not among the common ones go by their hash.
     """
-    spark = texts.sparkSession
-    share = max(1, texts.count() // COUNTED_TEXTS)
-    counted = (texts.where(F.pmod("node", F.lit(share)) == 0).select("text").mapInArrow(_list_shingles, "shingle long")
-               .groupBy("shingle").count().where("count > 1").orderBy(F.desc("count")).limit(COMMON_SHINGLES).toArrow())
-    known, often = counted["shingle"].to_numpy().view(np.uint64), counted["count"].to_numpy()
-    order = np.argsort(known)
-    common = spark.sparkContext.broadcast((np.append(known[order], np.uint64(0)), np.append(often[order], 0)))
+    known, often = _common_shingles(texts)
+    common = texts.sparkSession.sparkContext.broadcast((np.append(known, np.uint64(0)), np.append(often, 0)))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, often = common.value
@@ -201,41 +214,51 @@ def _pairs_across_classes(texts: DataFrame) -> DataFrame:
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """``rows`` of a few numbers, computed once and kept in partitions of a useful size.
+def _compact(rows: DataFrame, count: int) -> DataFrame:
+    """``rows``, of which there are ``count``, in partitions of a useful size.
 
     Small results would otherwise stay spread over all shuffle partitions, and each later
-    shuffle would write a file for every one of them.  Those of one partition are also sent
-    whole to the tasks that join them, so that neither side of such a join is shuffled.
+    shuffle would write a file for every one of them.
+    """
+    return rows.coalesce(count // STORED_ROWS + 1)
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` of a few numbers, computed once.
+
+    Those that fit one partition are sent whole to the tasks that join them, so that neither
+    side of such a join is shuffled.
     """
     stored = rows.checkpoint()
     count = stored.count()
-    return F.broadcast(stored.coalesce(1)) if count < STORED_ROWS else stored.coalesce(count // STORED_ROWS + 1)
+    return F.broadcast(_compact(stored, count)) if count < STORED_ROWS else _compact(stored, count)
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
     """``(node, class)``: the smallest node that each node of ``links`` (``a``, ``b``) can reach.
 
     Alternately hangs larger and smaller neighbours on each node's smallest one until nothing
-    moves.  The number of rounds grows with the logarithm of the longest chain.
+    moves.  The number of rounds grows with the logarithm of the longest chain.  Links that fit
+    one partition stay in it, so that a round over them is one task without a shuffle.
     """
     def pull(edges: DataFrame) -> DataFrame:
-        """Edges (node, other) with the smallest of each node and its others, cut loose by a checkpoint."""
-        least = _stored(edges.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("low")))
-        return edges.join(least, "node")
+        """Edges (node, other) with the smallest of each node and its others."""
+        return edges.join(edges.groupBy("node").agg(F.min("other").alias("low")).select("node", F.least("node", "low").alias("low")), "node")
+
+    def turned(*pairs: tuple[str, str]) -> F.Column:
+        return F.inline(F.array(*[F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in pairs]))
 
     state = None
-    edges = _stored(links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct())
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct()
     while True:
-        both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        edges = pull(both).where("other > node").select(F.col("other").alias("node"), F.col("low").alias("other")).distinct()
-        pulled = pull(edges)
-        edges = _stored(pulled.where("other != low").select(F.col("other").alias("node"), F.col("low").alias("other"))
-                        .unionByName(pulled.select("node", F.col("low").alias("other"))).distinct())
+        edges = edges.checkpoint()
         seen = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first())
+        edges = _compact(edges, seen[0])
         if seen == state:
             return edges.select("node", F.col("other").alias("class"))
         state = seen
+        hung = pull(edges.select(turned(("node", "other"), ("other", "node")))).where("other > node").select(turned(("other", "low"))).distinct()
+        edges = pull(hung).select(turned(("other", "low"), ("node", "low"))).where("node != other").distinct()
 
 
 def _classes(docs: DataFrame, key: str, text: str) -> DataFrame:

@@ -249,3 +249,17 @@ def test_prose_in_other_letters_is_kept(spark):
 def test_symbols_are_counted(spark):
     found = quality.judge(spark.createDataFrame([("a # b ** $ %& |<> # c",), (None,)], "text string")).collect()
     assert [r.n_symbols for r in found] == [10, 0]
+
+
+def test_common_shingles_are_counted_in_all_texts(spark, monkeypatch):
+    """Made-up texts: one line in all of them, one in every second and one in every tenth."""
+    lines = {1: "a line that all share", 2: "a line that half share", 10: "a line that few share"}
+    rows = [(" ".join(line for n, line in lines.items() if i % n == 0),) for i in range(200)]
+    want = collections.Counter()
+    for text, in rows:
+        words = text.split()
+        want.update({" ".join(words[i:i + 5]) for i in range(len(words) - 4)})
+    monkeypatch.setattr(neardup, "COMMON_SHINGLES", 6)
+    known, often = neardup._common_shingles(spark.createDataFrame(rows, "text string"))
+    # Five shingles are in every second text at least; the next five are equally common, so they are too many.
+    assert sorted(often) == sorted(n for n in want.values() if n >= 100) and len(set(known)) == len(often)
