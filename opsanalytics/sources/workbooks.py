@@ -11,22 +11,28 @@ from __future__ import annotations
 
 import gzip
 import io
-import re
 import shutil
 import sys
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from opsanalytics.session import run_folder
+from opsanalytics.sources.tables import write_table
+
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
 BATCH_ROWS = 5000  # rows that a task decodes before it hands them to Spark
+READ_BYTES = 1 << 16  # of XML parsed at a time
+CELL, VALUE, INLINE = (f"{{{NS['m']}}}{name}" for name in ("c", "v", "is"))
+DIGITS = "0123456789"
 
 CELL_ROWS_SCHEMA = T.StructType([
     T.StructField("file", T.StringType()), T.StructField("sheet", T.StringType()),
@@ -35,8 +41,8 @@ CELL_ROWS_SCHEMA = T.StructType([
 _SHEETS = "file string, sheet string, rows binary, texts binary"
 
 
-def _column_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
+@cache
+def _column_index(letters: str) -> int:
     n = 0
     for ch in letters:
         n = n * 26 + (ord(ch) - 64)
@@ -48,17 +54,31 @@ def _text_of(node) -> str:
 
 
 def _elements(packed: bytes, name: str) -> Iterator[ET.Element]:
-    """Elements called ``name`` one after the other; each is forgotten before the next is read."""
+    """Elements called ``name`` one after the other; those of a read part are forgotten before the next is read.
+
+    The parser adds to a tree that is looked at between parts, which is much faster than an event per element.
+    """
+    tree, tag = ET.TreeBuilder(), f"{{{NS['m']}}}{name}"
+    top = tree.start("top", {})
+    parser = ET.XMLParser(target=tree)
+
+    def finished(last: bool) -> Iterator[ET.Element]:
+        parents = [top]
+        while not last and len(parents[-1]) and parents[-1][-1].tag != tag:
+            parents.append(parents[-1][-1])
+        for parent in parents:
+            done = len(parent) if last else len(parent) - 1  # the last one may still grow
+            if done > 0:
+                for node in parent[:done]:
+                    yield from node.iter(tag)
+                del parent[:done]
+
     with gzip.open(io.BytesIO(packed)) as xml:
-        parents = []
-        for event, node in ET.iterparse(xml, ("start", "end")):
-            if event == "start":
-                parents.append(node)
-                continue
-            parents.pop()
-            if node.tag == f"{{{NS['m']}}}{name}":
-                yield node
-                parents[-1].clear()
+        while part := xml.read(READ_BYTES):
+            parser.feed(part)
+            yield from finished(False)
+    parser.close()
+    yield from finished(True)
 
 
 def _repacked(book: zipfile.ZipFile, member: str) -> bytes:
@@ -89,14 +109,17 @@ def sheet_rows(rows: bytes, texts: bytes | None) -> Iterator[tuple[int, list[str
     shared = [_text_of(item) for item in _elements(texts, "si")] if texts else []
     for row in _elements(rows, "row"):
         values: dict[int, str | None] = {}
-        for c in row.findall("m:c", NS):
-            kind, v = c.get("t"), c.find("m:v", NS)
+        for c in row:
+            if c.tag != CELL:
+                continue
+            kind, v = c.get("t"), c.find(VALUE)
+            column = _column_index(c.get("r").rstrip(DIGITS))
             if kind == "s" and v is not None:
-                values[_column_index(c.get("r"))] = shared[int(v.text)]
+                values[column] = shared[int(v.text)]
             elif kind == "inlineStr":
-                values[_column_index(c.get("r"))] = _text_of(c.find("m:is", NS))
+                values[column] = _text_of(c.find(INLINE))
             elif v is not None:
-                values[_column_index(c.get("r"))] = v.text
+                values[column] = v.text
         yield int(row.get("r")), [values.get(i) for i in range(max(values, default=-1) + 1)]
 
 
@@ -117,6 +140,7 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None,
 
     The sheets of one workbook are decoded by different tasks.  A task holds a packed sheet,
     the workbook's shared strings and ``BATCH_ROWS`` rows, however long the sheet is.
+    The rows are stored, as later steps read them more than once and decoding takes long.
     """
     chosen, skipped = (list(sheets) if sheets is not None else None), list(skip)
     # The decoder travels with the task, so executors need no copy of this package.
@@ -135,8 +159,11 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[str] | None = None,
                 while part := list(islice(rows, BATCH_ROWS)):
                     yield pd.DataFrame({"file": file, "sheet": sheet, "row_no": [n for n, _ in part], "cells": [cells for _, cells in part]})
 
+    spark = files.sparkSession
     units = files.select("path", "content").mapInPandas(take_apart, _SHEETS)
-    return units.repartition("file", "sheet").mapInPandas(decode, CELL_ROWS_SCHEMA)
+    # Packed sheets are small for the time that they take, so adaptive execution must not put all into a few tasks.
+    dealt = units.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file", "sheet")
+    return write_table(dealt.mapInPandas(decode, CELL_ROWS_SCHEMA), run_folder(spark, "workbook_rows"))
 
 
 def merge_header_rows(cells: DataFrame, id_cols: int = 2) -> DataFrame:

@@ -80,3 +80,10 @@ def test_cells_without_a_header_and_repeated_headers_are_kept(spark, tmp_path):
     assert out.first().asDict() == {
         "Id": "1", "column 2": "unnamed", "Jan - Total": "3", "Jan - Total (2)": "4", "column 5": None,
         "column 6": "far right", "file": "east.xlsx", "sheet": "Jan"}
+
+
+def test_workbooks_are_decoded_once(spark, tmp_path, capsys):
+    write_book(tmp_path / "east.xlsx", {"Jan": [[("A", "Jan")], [("A", "Id")], [("A", "1")]]})
+    out = append_sheets(merge_header_rows(read_workbooks(spark, str(tmp_path))))
+    out.explain()
+    assert "MapInPandas" not in capsys.readouterr().out and out.count() == 1
