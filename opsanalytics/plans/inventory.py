@@ -203,7 +203,9 @@ def closing_inventory(opening: DataFrame, movements: DataFrame, start=HORIZON_ST
                            F.lit(0).cast("bigint").alias("qty_in"), F.lit(0).cast("bigint").alias("qty_out"))
     daily = (moves.unionByName(opens)
              .groupBy("material", "plant", "day")
-             .agg(F.sum("carry").alias("carry"), F.sum("qty_in").alias("qty_in"), F.sum("qty_out").alias("qty_out")))
+             .agg(F.sum("carry").alias("carry"), F.sum("qty_in").alias("qty_in"), F.sum("qty_out").alias("qty_out"))
+             # Each key becomes a row per day, so adaptive execution must not put all keys into a few tasks.
+             .repartition(int(opening.sparkSession.conf.get("spark.sql.shuffle.partitions")), "material", "plant"))
     w = Window.partitionBy("material", "plant").orderBy("day")
     cumulative = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = daily.select(

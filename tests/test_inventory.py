@@ -104,3 +104,11 @@ def test_consignment_position(spark):
     rows = {r.customer: r for r in inv.consignment_position(cons, cust).collect()}
     assert (rows[1].unrestricted, rows[1].batches, rows[1].customer_name) == (2, 1, "Acme  ")
     assert rows[2].customer_name is None
+
+
+def test_daily_rows_are_made_by_many_tasks(spark):
+    materials = spark.range(40).withColumnRenamed("id", "material")
+    opening = materials.selectExpr("material", "'VN49' as plant", "1L as opening")
+    moves = spark.createDataFrame([], "material long, plant string, date date, qty_in long, qty_out long")
+    days = inv.closing_inventory(opening, moves)
+    assert len({r.part for r in days.select(F.spark_partition_id().alias("part")).distinct().collect()}) > 1
