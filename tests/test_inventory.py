@@ -108,6 +108,8 @@ def test_consignment_position(spark):
 
 def test_daily_rows_are_made_by_many_tasks(spark):
     materials = spark.range(40).withColumnRenamed("id", "material")
+    grid = inv.material_plant_grid(materials, skip=10)
+    assert len({r.part for r in grid.select(F.spark_partition_id().alias("part")).distinct().collect()}) > 1
     opening = materials.selectExpr("material", "'VN49' as plant", "1L as opening")
     moves = spark.createDataFrame([], "material long, plant string, date date, qty_in long, qty_out long")
     days = inv.closing_inventory(opening, moves)
