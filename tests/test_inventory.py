@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from opsanalytics.plans import inventory as inv
-from opsanalytics.sources.tables import Tables
+from opsanalytics.sources.tables import Tables, write_table
 
 D = dt.date
 
@@ -114,3 +114,12 @@ def test_daily_rows_are_made_by_many_tasks(spark):
     moves = spark.createDataFrame([], "material long, plant string, date date, qty_in long, qty_out long")
     days = inv.closing_inventory(opening, moves)
     assert len({r.part for r in days.select(F.spark_partition_id().alias("part")).distinct().collect()}) > 1
+
+
+def test_writing_a_partitioned_table_leaves_the_session_as_it_was(spark, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    rows = spark.range(0, 1000, 1, 1).selectExpr("id", "id % 7 as part")
+    stored = write_table(rows, str(tmp_path / "parts"), ["part"])
+    assert stored.count() == 1000 and len(list((tmp_path / "parts").glob("part=*/*.parquet"))) == 7
+    assert spark.conf.get(setting) == before
