@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -24,11 +26,18 @@ def compare_versions(actuals: DataFrame, forecasts: DataFrame, key: Sequence[str
 
     Both sides have ``version``, the key, ``qty`` and ``revenue``.  A missing side and NULL revenue
     count as 0.  Variance is actual minus forecast.
+
+    Both sides are summed in one pass, so no task sorts them to join.  Keys with a NULL match nothing.
     """
+    unmatched = reduce(or_, [F.col(k).isNull() for k in ("version", *key)])
+
     def side(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("version", *key).agg(F.sum("qty").alias(f"{name}_qty"), F.sum("revenue").alias(f"{name}_revenue"))
+        return df.select("version", *key, F.when(unmatched, F.lit(name)).alias("apart"),
+                         F.col("qty").alias(f"{name}_qty"), F.col("revenue").alias(f"{name}_revenue"))
 
-    joined = side(actuals, "actual").join(side(forecasts, "forecast"), ["version", *key], "full")
+    sums = [F.sum(f"{s}_{m}").alias(f"{s}_{m}") for s in ("actual", "forecast") for m in ("qty", "revenue")]
+    joined = (side(actuals, "actual").unionByName(side(forecasts, "forecast"), allowMissingColumns=True)
+              .groupBy("version", *key, "apart").agg(*sums))
     out = []
     for measure, kind in (("qty", "bigint"), ("revenue", "decimal(28,2)")):
         actual, forecast = (F.coalesce(F.col(f"{s}_{measure}"), F.lit(0)).cast(kind) for s in ("actual", "forecast"))

@@ -49,3 +49,12 @@ def test_forecast_vs_actual(spark):
            for r in forecasts.forecast_vs_actual(actual, fc, products, ["v1"]).collect()}
     assert got == {1: (5, 3, 2, Decimal("6.00"), "bolt"), 2: (1, 0, 1, Decimal("0.00"), None),
                    3: (0, 2, -2, Decimal("-1.00"), None)}
+
+
+def test_both_sides_are_summed_in_one_pass(spark, capsys):
+    sales = spark.createDataFrame([("v1", 1, 5, 2), ("v1", None, 3, None)], "version string, sku long, qty long, revenue long")
+    compared = forecasts.compare_versions(sales, sales, ["sku"])
+    compared.explain()
+    assert "Join" not in capsys.readouterr().out
+    # A NULL key matches nothing, so each side has its own row.
+    assert sorted((r.sku or 0, r.actual_qty, r.forecast_qty) for r in compared.collect()) == [(0, 0, 3), (0, 3, 0), (1, 5, 5)]
