@@ -328,9 +328,10 @@ def receipt_availability(stock_rows: DataFrame, receipts: DataFrame, plant: str
 def material_plant_grid(materials: DataFrame, skip: int = 5000, plants=PLANTS,
                         start=HORIZON_START, end=HORIZON_END) -> DataFrame:
     """Every day x material x plant, skipping the first ``skip`` material codes in order."""
-    # A few bytes per material become thousands of rows, so adaptive execution must not put all materials into a few tasks.
+    # A few bytes per material become thousands of rows, so adaptive execution must not put all materials
+    # into a few tasks.  It ignores a repartition by material here, as the keys are already dealt out so.
     tasks = int(materials.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kept = skip_first_keys(materials, "material", skip).repartition(tasks, "material").select(F.col("material").alias("material_id"))
+    kept = skip_first_keys(materials, "material", skip).repartition(tasks).select(F.col("material").alias("material_id"))
     plant_col = F.explode(F.array(*[F.lit(p) for p in plants])).alias("plant")
     keyed = kept.select("material_id", plant_col)
     return dense_grid(keyed, start, end).select("date_key", "plant", "material_id")

@@ -106,14 +106,16 @@ def test_consignment_position(spark):
     assert rows[2].customer_name is None
 
 
-def test_daily_rows_are_made_by_many_tasks(spark):
+def test_daily_rows_are_made_by_many_tasks(spark, tmp_path):
     materials = spark.range(40).withColumnRenamed("id", "material")
     grid = inv.material_plant_grid(materials, skip=10)
-    assert len({r.part for r in grid.select(F.spark_partition_id().alias("part")).distinct().collect()}) > 1
+    write_table(grid, str(tmp_path / "grid"))
+    assert len(list((tmp_path / "grid").glob("part-*.parquet"))) > 1
     opening = materials.selectExpr("material", "'VN49' as plant", "1L as opening")
     moves = spark.createDataFrame([], "material long, plant string, date date, qty_in long, qty_out long")
     days = inv.closing_inventory(opening, moves)
-    assert len({r.part for r in days.select(F.spark_partition_id().alias("part")).distinct().collect()}) > 1
+    write_table(days, str(tmp_path / "days"))
+    assert len(list((tmp_path / "days").glob("part-*.parquet"))) > 1
 
 
 def test_writing_a_partitioned_table_leaves_the_session_as_it_was(spark, tmp_path):
