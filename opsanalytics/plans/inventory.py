@@ -205,7 +205,8 @@ def closing_inventory(opening: DataFrame, movements: DataFrame, start=HORIZON_ST
              .groupBy("material", "plant", "day")
              .agg(F.sum("carry").alias("carry"), F.sum("qty_in").alias("qty_in"), F.sum("qty_out").alias("qty_out"))
              # Each key becomes a row per day, so adaptive execution must not put all keys into a few tasks.
-             .repartition(int(opening.sparkSession.conf.get("spark.sql.shuffle.partitions")), "material", "plant"))
+             # Dealt out by material alone, those rows needn't move again to meet other tables by material.
+             .repartition(int(opening.sparkSession.conf.get("spark.sql.shuffle.partitions")), "material"))
     w = Window.partitionBy("material", "plant").orderBy("day")
     cumulative = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = daily.select(

@@ -6,6 +6,7 @@ computed and written once, partitioned by ``rejected``; rejected rows name the k
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -15,16 +16,18 @@ from opsanalytics.session import run_folder
 from opsanalytics.sources.tables import Tables, write_table
 
 
-def match_dimensions(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+def match_dimensions(fact: DataFrame, dimensions: dict[str, DataFrame], large: Sequence[str] = ()) -> DataFrame:
     """``fact`` with ``reason``, the keys without a dimension row, and ``rejected``.
 
     ``dimensions`` maps a column of ``fact`` to the table whose first column holds its allowed
-    values.  Values compare exactly, and NULL never matches.
+    values.  Values compare exactly, and NULL never matches.  Keys in ``large`` have dimensions that
+    grow with the data: their values are looked up in a hash table per task, so facts aren't sorted.
     """
     missing = []
     for key, dimension in dimensions.items():
         known, found = f"__{key}", f"__has_{key}"
         allowed = dimension.select(F.col(dimension.columns[0]).alias(known)).distinct().withColumn(found, F.lit(True))
+        allowed = allowed.hint("shuffle_hash") if key in large else allowed
         fact = fact.join(allowed, F.col(key) == F.col(known), "left").drop(known)
         missing.append(found)
     reason = F.concat_ws(", ", *[F.when(F.col(m).isNull(), f"no {key}") for m, key in zip(missing, dimensions)])
@@ -45,7 +48,7 @@ def inventory_star_schema_job(spark: SparkSession, base: str) -> DataFrame:
         "closing_inventory": (inventory.closing_inventory_plan(spark, base), by_key | {"date_key": date}),
     }
     tables = {"dim_date": date, "dim_material": material, "dim_plant": plant} | {
-        name: write_table(match_dimensions(fact, keys), f"{folder}/{name}", ["rejected"])
+        name: write_table(match_dimensions(fact, keys, large=["material"]), f"{folder}/{name}", ["rejected"])
         for name, (fact, keys) in facts.items()}
 
     def report(name: str, table: DataFrame) -> DataFrame:

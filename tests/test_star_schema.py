@@ -24,3 +24,15 @@ def test_loaded_and_rejected_rows_are_all_rows(spark, sf001):
     materials = {r[0] for r in t.material_master.select("material").collect()}
     stock = t.plant_stock.distinct().select("material", "plant").collect()
     assert found["stock"][0] == sum(r.material in materials and r.plant in inventory.PLANTS for r in stock)
+
+
+def test_daily_rows_stay_in_place_when_matched_by_material(spark, capsys):
+    stock = spark.createDataFrame([(1, "VN49", 5)], "material long, plant string, opening long")
+    moves = spark.createDataFrame([], "material long, plant string, date date, qty_in long, qty_out long")
+    daily = inventory.closing_inventory(stock, moves)
+    matched = star_schema.match_dimensions(daily, {"material": spark.createDataFrame([(1,)], "material long")}, large=["material"])
+    matched.explain()
+    plan = capsys.readouterr().out
+    above = plan[:plan.index("explode(sequence")]
+    assert "ShuffledHashJoin" in above and "Exchange" not in above and "Sort" not in above
+    assert matched.where("not rejected").count() == 730
