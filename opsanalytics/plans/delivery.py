@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +40,8 @@ class Round:
 
     def __init__(self, places: np.ndarray, opens: Sequence[float], closes: Sequence[float], loads: Sequence[int], terms: Terms):
         points = np.concatenate([[terms.depot], places])
-        self.far = np.hypot(*(points[:, None] - points[None]).transpose(2, 0, 1)).tolist()
+        self.apart = np.hypot(*(points[:, None] - points[None]).transpose(2, 0, 1))
+        self.far = self.apart.tolist()  # read one by one, lists are faster
         self.opens, self.closes, self.loads, self.terms = [0.0, *opens], [0.0, *closes], [0, *loads], terms
 
     def best_times(self, trip: Sequence[int]) -> tuple[float, list[float]]:
@@ -52,6 +54,14 @@ class Round:
         for s in trip:
             driven.append((driven[-1] if driven else 0.0) + self.far[at][s])
             at = s
+        delay, arrivals = 0.0, []
+        for s, d in zip(trip, driven):
+            delay = max(delay, self.opens[s] - d)
+            if d + delay > self.closes[s]:
+                break
+            arrivals.append(d + delay)
+        else:
+            return 0.0, arrivals  # waiting for every window makes no stop late
         delays = sorted({0.0, *(max(0.0, w[s] - d) for s, d in zip(trip, driven) for w in (self.opens, self.closes))})
         cost, choices = [0.0] * len(delays), []
         for s, d in zip(trip, driven):
@@ -69,6 +79,33 @@ class Round:
             least = chosen[least]
         return penalty, arrivals[::-1]
 
+    def penalty(self, trip: Sequence[int]) -> float:
+        """The least penalty of a trip, as ``best_times`` finds it, without the arrivals.
+
+        ``waits`` holds the delays up to which each further minute of waiting saves an early one.
+        Where that makes a later stop late, the dearer of the two is avoided.
+        """
+        total, clock, at, waits = 0.0, 0.0, 0, []
+        for s in trip:
+            clock += self.far[at][s]
+            at = s
+            if clock < self.opens[s]:
+                heappush(waits, (clock - self.opens[s], self.terms.early_rate))
+            spare, rate, cut = self.closes[s] - clock, self.terms.late_rate, 0.0
+            if spare < 0:
+                total -= rate * spare
+                spare = 0.0
+            while waits and -waits[0][0] > spare and rate > 1e-12:
+                delay, saved = heappop(waits)
+                part = min(saved, rate)
+                total += part * (-delay - spare)
+                rate, cut = rate - part, cut + part
+                if saved > part:
+                    heappush(waits, (delay, saved - part))
+            if cut and spare:
+                heappush(waits, (-spare, cut))
+        return total
+
     def cost(self, trip: Sequence[int]) -> float:
         """Distance there, around and back, and the least penalty."""
         at, clock, distance, late = 0, 0.0, 0.0, False
@@ -78,66 +115,101 @@ class Round:
             clock = max(clock + drive, self.opens[s])  # waiting for every window costs nothing, unless it makes later stops late
             late = late or clock > self.closes[s]
             at = s
-        return distance + self.far[at][0] + (self.best_times(trip)[0] if late else 0.0)
+        return distance + self.far[at][0] + (self.penalty(trip) if late else 0.0)
 
     def join_trips(self) -> list[list[int]]:
         """One trip per stop, joined end to end in order of the distance saved."""
         trips = {s: [s] for s in range(1, len(self.loads))}
         of, cost, load = {s: s for s in trips}, {s: self.cost([s]) for s in trips}, dict(enumerate(self.loads))
-        far = np.array(self.far)
-        saved = np.triu(far[:1] + far[:, :1] - far, 1)
-        saved[0] = 0
-        for place in np.argsort(-saved, axis=None, kind="stable")[:np.count_nonzero(saved > 0)].tolist():
-            a, b = (of[s] for s in divmod(place, len(far)))
+        far, loads = self.apart, np.array(self.loads)
+        saved = far[:1] + far[:, :1] - far
+        pairs = np.flatnonzero(np.triu((saved > 0) & (loads + loads[:, None] <= self.terms.capacity), 1))
+        inside = [False] * len(far)  # stops that are no longer first or last of their trip
+        places = pairs[np.argsort(-saved.ravel()[pairs], kind="stable")]
+        for i, j in zip(*(ends.tolist() for ends in np.divmod(places, len(far)))):
+            if inside[i] or inside[j]:
+                continue
+            a, b = of[i], of[j]
             if a == b or load[a] + load[b] > self.terms.capacity:
                 continue
-            i, j = divmod(place, len(far))
             one, two = trips[a], trips[b]
-            if i not in (one[0], one[-1]) or j not in (two[0], two[-1]):
-                continue
             joined = (one if one[-1] == i else one[::-1]) + (two if two[0] == j else two[::-1])
             new, joined = min((self.cost(t), t) for t in (joined, joined[::-1]))
             if new < cost[a] + cost[b]:
                 trips[a], cost[a], load[a] = joined, new, load[a] + load[b]
                 of.update(dict.fromkeys(two, a))
+                for s in joined[1:-1]:
+                    inside[s] = True
                 del trips[b]
         return list(trips.values())
 
+    def distance(self, trip: Sequence[int]) -> float:
+        return sum(self.far[i][j] for i, j in zip([0, *trip], [*trip, 0]))
+
     def improve(self, trips: list[list[int]]) -> list[list[int]]:
-        """Move stops beside near ones and turn parts of trips round while that makes them cheaper."""
+        """Move stops beside near ones and turn parts of trips round while that makes them cheaper.
+
+        A trip costs its distance at least, so changes that are too long aren't costed.  Neither
+        are those that were tried before, if the trips they touch are still the same.
+        """
+        far, slack = self.far, 1e-9  # distances may differ by rounding
         cost, load = [self.cost(t) for t in trips], [sum(self.loads[s] for s in t) for t in trips]
+        length = [self.distance(t) for t in trips]
         of = {s: i for i, t in enumerate(trips) for s in t}
-        near = np.argsort(np.array(self.far)[:, 1:], axis=1, kind="stable")[:, :NEAREST + 1] + 1
+        near = (np.argsort(self.apart[:, 1:], axis=1, kind="stable")[:, :NEAREST + 1] + 1).tolist()
+        now, changed, tried, turned = 0, [0] * len(trips), [-1] * len(far), [-1] * len(trips)  # when, counted in changes
+
+        def put_trip(i: int, trip: list[int], new: float) -> None:
+            trips[i], cost[i], length[i], changed[i] = trip, new, self.distance(trip), now
+
         for _ in range(PASSES):
-            changed = False
+            before = now
             for s in of:
                 a = of[s]
+                if changed[a] <= tried[s] and all(changed[of[beside]] <= tried[s] for beside in near[s]):
+                    continue
+                tried[s] = now
                 rest = [x for x in trips[a] if x != s]
-                left = self.cost(rest) if rest else 0.0
+                left, rest_length = (self.cost(rest), self.distance(rest)) if rest else (0.0, 0.0)
                 gain, best = 1e-6, None
-                for beside in near[s].tolist():
+                for beside in near[s]:
                     b = of[beside]
                     if beside == s or (b != a and load[b] + self.loads[s] > self.terms.capacity):
                         continue
-                    base = rest if b == a else trips[b]
+                    base, driven, old = (rest, rest_length, cost[a]) if b == a else (trips[b], length[b], cost[a] + cost[b] - left)
                     at = base.index(beside)
-                    for put in (base[:at] + [s] + base[at:], base[:at + 1] + [s] + base[at + 1:]):
+                    for place in (at, at + 1):
+                        i, j = base[place - 1] if place else 0, base[place] if place < len(base) else 0
+                        if old - (driven + far[i][s] + far[s][j] - far[i][j]) <= gain - slack:
+                            continue
+                        put = base[:place] + [s] + base[place:]
                         new = self.cost(put)
                         better = cost[a] - new if b == a else cost[a] + cost[b] - left - new
                         if better > gain:
                             gain, best = better, (b, put, new)
                 if best:
                     b, put, new = best
-                    trips[a], cost[a], load[a] = rest, left, load[a] - self.loads[s]
-                    trips[b], cost[b], load[b], of[s] = put, new, load[b] + self.loads[s], b
-                    changed = True
-            for i, trip in enumerate(trips):
-                for first in range(len(trip) - 1):
-                    for last in range(first + 2, len(trip) + 1):
-                        turned = trips[i][:first] + trips[i][first:last][::-1] + trips[i][last:]
-                        if (new := self.cost(turned)) < cost[i] - 1e-6:
-                            trips[i], cost[i], changed = turned, new, True
-            if not changed:
+                    now += 1
+                    put_trip(a, rest, left)
+                    load[a] -= self.loads[s]
+                    put_trip(b, put, new)
+                    load[b], of[s] = load[b] + self.loads[s], b
+            for i in range(len(trips)):
+                if changed[i] <= turned[i]:
+                    continue
+                turned[i], count = now, len(trips[i])
+                for first in range(count - 1):
+                    for last in range(first + 2, count + 1):
+                        trip = trips[i]
+                        start, end = trip[first - 1] if first else 0, trip[last] if last < count else 0
+                        longer = far[start][trip[last - 1]] + far[trip[first]][end] - far[start][trip[first]] - far[trip[last - 1]][end]
+                        if length[i] + longer >= cost[i] - 1e-6 + slack:
+                            continue
+                        other_way = trip[:first] + trip[first:last][::-1] + trip[last:]
+                        if (new := self.cost(other_way)) < cost[i] - 1e-6:
+                            now += 1
+                            put_trip(i, other_way, new)
+            if now == before:
                 break
         return [t for t in trips if t]
 

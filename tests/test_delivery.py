@@ -117,3 +117,26 @@ def test_a_day_with_many_stops_is_divided(spark, monkeypatch):
 
 def test_no_stops(spark):
     assert delivery.plan_trips(spark.createDataFrame([], COLUMNS), ["plant", "day"], TERMS).collect() == []
+
+
+def test_planning_costs_each_change_once():
+    rng = random.Random(5)
+    opens = [30.0 * rng.randrange(5) for _ in range(150)]
+    places = [[rng.uniform(0, 100), rng.uniform(0, 100)] for _ in opens]
+    day = delivery.Round(places, opens, [o + 120 for o in opens], [rng.randint(1, 40) for _ in opens], TERMS)
+    costed, cost = [], day.cost
+    day.cost = lambda trip: costed.append(trip) or cost(trip)
+    trips = day.improve(day.join_trips())
+    assert sorted(s for t in trips for s in t) == list(range(1, 151))
+    assert len(costed) < 10 * len(opens)
+
+
+def test_penalty_without_arrivals():
+    rng = random.Random(6)
+    for _ in range(200):
+        opens = [float(rng.randrange(0, 60)) for _ in range(rng.randint(1, 9))]
+        terms = delivery.Terms((50.0, 50.0), 100, rng.choice([0.2, 1.5]), rng.choice([0.3, 1.0]))
+        places = [[rng.uniform(40, 60), rng.uniform(40, 60)] for _ in opens]
+        day = delivery.Round(places, opens, [o + rng.randrange(20) for o in opens], [1] * len(opens), terms)
+        trip = rng.sample(range(1, len(opens) + 1), len(opens))
+        assert day.penalty(trip) == pytest.approx(day.best_times(trip)[0], abs=1e-9)
